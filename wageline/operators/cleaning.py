@@ -95,7 +95,7 @@ class HeaderPlan:
         parts = []
         for raw, files in by_raw.items():
             files_having_raw = [f for f, m in self.mapping.items() if raw in m]
-            value = transform(F.col(raw))
+            value = transform(F.col("`" + raw.replace("`", "``") + "`"))
             if sorted(files) != sorted(files_having_raw):
                 value = F.when(F.col("source_file").isin(files), value)
             parts.append(value)
