@@ -25,8 +25,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, MapType, StringType
 
-RECORDS_TYPE = "array<map<string,string>>"
+RECORDS_TYPE = ArrayType(MapType(StringType(), StringType()))
 
 # Ship this module's helpers to Python workers by value, so executors need
 # no installed copy of the package.
