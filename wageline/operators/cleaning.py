@@ -34,6 +34,19 @@ from wageline.schemas import (
 KNOWN_CLEAN = ("fiscal_year",) + TEXT_KEYS + MONEY_COLUMNS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    Text cleaning is CPU-heavy and fuses with the scan, so a file stored as a
+    single row group would otherwise be cleaned by one task. On large inputs
+    the scan already has many splits and this is a no-op (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_columns(landed: DataFrame, meta=LANDED_META) -> list[str]:
     """Landed columns that are published headers (everything but provenance)."""
     return [c for c in landed.columns if c not in meta]
@@ -148,7 +161,7 @@ def cleaned_rows(landed: DataFrame, plan: HeaderPlan) -> DataFrame:
         filled = F.coalesce(parse_money(text(m)), F.lit(0).cast(PARSED_TYPE))
         cols.append(F.when(plan.present(m), filled).otherwise(F.lit(None).cast(PARSED_TYPE)).alias(m))
     cols += [text(u).alias(u) for u in plan.unknown_names()]
-    return landed.select(*cols)
+    return spread(landed).select(*cols)
 
 
 def dedup_key(cleaned: DataFrame) -> list[str]:

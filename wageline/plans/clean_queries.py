@@ -165,7 +165,6 @@ def _load(spark, folder, aliases):
     out = run_dir(spark, "load_warehouse")
     clean = write_clean_table(spark, landed, plan, out)
     wh = load_warehouse_from_clean(spark, clean, f"{out}/warehouse")
-    log.info("loader read %d clean rows, kept %d facts", clean.count(), wh.compensation.count())
     return W.facts_from_tables(wh.departments, wh.job_titles, wh.employees, wh.compensation)
 
 

@@ -312,3 +312,22 @@ FROM compensation
 WHERE COALESCE(total_cash_compensation, 0) <> COALESCE(base_pay, 0) + COALESCE(overtime, 0)
       + COALESCE(sick_and_vacation_payouts, 0) + COALESCE(other_cash_compensation, 0)
 """
+
+
+def overview_page_query(spark, folder):
+    """All overview sections; the filtered rows are written once (a checkpoint) and read by each section."""
+    from wageline.session import shared_dir
+    shared_dir(spark)
+    view = _view(spark, folder)
+    return R.overview_page(apply_filters(view, DEFAULT_FILTERS).checkpoint(), view)
+
+
+def filtered_export_query(spark, folder):
+    """Export the filtered rows as CSV with a header; returns the rows read back from the files."""
+    from wageline.session import run_dir
+    from wageline.sources.csv_files import csv_round_trip
+    rows = _filtered(spark, folder)
+    return csv_round_trip(spark, rows, f"{run_dir(spark, 'filtered_export')}/export")
+
+
+FILTERED_EXPORT_SQL = FILTERED_VIEW_SQL

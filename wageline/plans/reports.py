@@ -269,3 +269,49 @@ def cash_total_mismatch(compensation: DataFrame) -> DataFrame:
             .select("id", "employee_id", "fiscal_year", "total_cash_compensation", parts.alias("parts_sum"))
             .select("*", (z("total_cash_compensation") - F.col("parts_sum")).cast("decimal(17,2)").alias("difference"))
             .where(F.col("difference") != 0))
+
+
+def overview_page(filtered: DataFrame, view: DataFrame) -> DataFrame:
+    """The whole overview page for one filter choice, as one long table in one job.
+
+    Sections: ``kpi`` (total, mean, records, top department and share),
+    ``trend`` (yearly totals of the five largest departments, unfiltered),
+    ``pay_mix``, ``top10``, ``box`` (box statistics of the four largest) and
+    ``detail`` (every filtered record; the page sorts it by total_comp, and
+    no global ranking window is computed for it).
+    Each row carries its section, a position within it, the department,
+    fiscal year and person where they apply, a metric name and its value.
+    """
+    def rows(df, section, metric_cols, department="department", year=None, name=None, position=None):
+        parts = []
+        for metric in metric_cols:
+            parts.append(df.select(
+                F.lit(section).alias("section"),
+                (position if position is not None else F.lit(None)).cast("long").alias("position"),
+                (F.col(department) if department else F.lit(None)).cast("string").alias("department"),
+                (F.col(year) if year else F.lit(None)).cast("int").alias("fiscal_year"),
+                (F.col(name) if name else F.lit(None)).cast("string").alias("name"),
+                F.lit(metric).alias("metric"),
+                F.col(metric).cast("double").alias("value")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    kpis = kpi_totals(filtered).crossJoin(kpi_top_department(filtered).select(
+        F.col("department").alias("top_department"), "department_total", "share_pct"))
+    detail = filtered.select("name", "department", "fiscal_year", "total_comp", "base_pay", "overtime")
+    sections = [
+        rows(kpis, "kpi", ["total_comp_sum", "avg_total_comp", "record_count", "department_total", "share_pct"],
+             department="top_department"),
+        rows(trend_top5_total(view), "trend", ["total_comp"], year="fiscal_year"),
+        rows(pay_mix_top5(filtered), "pay_mix", ["base_pay", "benefits", "overtime"]),
+        rows(top10_departments(filtered), "top10", ["total_comp"]),
+        rows(box_stats_top4(filtered), "box", ["record_count", "q1", "median", "q3", "lower_whisker",
+                                               "upper_whisker", "outlier_count"]),
+        rows(detail, "detail", ["total_comp", "base_pay", "overtime"], year="fiscal_year", name="name"),
+    ]
+    out = sections[0]
+    for s in sections[1:]:
+        out = out.unionByName(s)
+    return out
