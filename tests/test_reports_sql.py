@@ -26,3 +26,20 @@ def test_report_matches_sql_on_odd_tables(spark, odd, name):
 def test_detail_is_ordered_largest_first(spark, sf001):
     totals = [r["total_comp"] for r in rq.detail_ranked_query(spark, sf001).collect()]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_export_of_no_rows_is_a_header_line(spark, sf001, tmp_path):
+    from wageline.plans.views import Filters, apply_filters
+    from wageline.sources.csv_files import write_csv
+    empty = apply_filters(rq.analytic_view_query(spark, sf001), Filters(lo=1, hi=0))
+    write_csv(empty, str(tmp_path / "export"))
+    lines = [line for f in sorted((tmp_path / "export").glob("*.csv")) for line in f.read_text().splitlines()]
+    assert lines == [",".join(empty.columns)]
+
+
+def test_export_keeps_quotes_commas_and_padding(spark, tmp_path):
+    from wageline.sources.csv_files import csv_round_trip
+    # Invented names with the characters a CSV writer must quote.
+    df = spark.createDataFrame([('  O"Neil, Pat ', "a\nb"), ("plain", "")], "name string, department string")
+    back = csv_round_trip(spark, df, str(tmp_path / "rt"), text_as_empty=("department",))
+    assert sorted(back.collect()) == sorted(df.collect())

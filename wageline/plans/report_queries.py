@@ -327,7 +327,35 @@ def filtered_export_query(spark, folder):
     from wageline.session import run_dir
     from wageline.sources.csv_files import csv_round_trip
     rows = _filtered(spark, folder)
-    return csv_round_trip(spark, rows, f"{run_dir(spark, 'filtered_export')}/export")
+    # View text columns are never null, so an empty field read back is the empty string.
+    return csv_round_trip(spark, rows, f"{run_dir(spark, 'filtered_export')}/export",
+                          text_as_empty=("name", "department", "job_title"))
 
 
 FILTERED_EXPORT_SQL = FILTERED_VIEW_SQL
+
+
+def warehouse_jdbc_publish_query(spark, folder):
+    """Write the stored warehouse to a private database; row counts read back from it."""
+    from wageline.sources import jdbc
+    url = jdbc.private_database_url()
+    jdbc.publish_tables(Warehouse.read(spark, folder).as_dict(), url)
+    return jdbc.published_row_counts(spark, url)
+
+
+def warehouse_jdbc_read_query(spark, folder):
+    """Publish the warehouse to a private database, read it back in id ranges, build the view."""
+    from wageline.sources import jdbc
+    url = jdbc.private_database_url()
+    jdbc.publish_tables(Warehouse.read(spark, folder).as_dict(), url)
+    return analytic_view(jdbc.read_warehouse(spark, url))
+
+
+WAREHOUSE_JDBC_READ_SQL = ANALYTIC_VIEW_SQL
+WAREHOUSE_JDBC_PUBLISH_SQL = """
+SELECT 'departments' AS table_name, COUNT(*) AS rows FROM departments
+UNION ALL SELECT 'job_titles', COUNT(*) FROM job_titles
+UNION ALL SELECT 'fiscal_years', COUNT(*) FROM fiscal_years
+UNION ALL SELECT 'employees', COUNT(*) FROM employees
+UNION ALL SELECT 'compensation', COUNT(*) FROM compensation
+"""
