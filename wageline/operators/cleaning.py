@@ -41,6 +41,8 @@ def spread(df: DataFrame) -> DataFrame:
     single row group would otherwise be cleaned by one task. On large inputs
     the scan already has many splits and this is a no-op (no shuffle).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
