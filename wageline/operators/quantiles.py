@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wageline.session import shared_dir
+
 RULES = ("linear", "hazen")
 
 
@@ -45,7 +47,7 @@ def lerp(a: Column, b: Column, t: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), rule: str = "linear",
-                    accuracy: int = 10000, names=None) -> DataFrame:
+                    accuracy: int = 10000, names=None, checkpoint_input: bool = True) -> DataFrame:
     """Exact quantiles of ``value`` per group.
 
     Returns one row per group with a non-null value: the group columns,
@@ -61,7 +63,12 @@ def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), rule: str =
     for p in probs:
         pcts += [max(0.0, p - delta), min(1.0, p + delta)]
 
+    # The three passes read only (group, value); writing that narrow table once
+    # (a reliable checkpoint) keeps them from recomputing the input's joins.
     rows = df.where(x.isNotNull()).select(*g, x.alias("_x"))
+    if not rows.isStreaming and checkpoint_input:
+        shared_dir(rows.sparkSession)
+        rows = rows.checkpoint()
 
     stats = rows.groupBy(*g).agg(
         F.count("_x").alias("_n"),

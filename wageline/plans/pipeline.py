@@ -22,6 +22,7 @@ from wageline.operators import cleaning as C
 from wageline.schemas import HEADER_ALIASES
 from wageline.sources import odata as O
 from wageline.sources.csv_files import read_csv_by_header, write_csv
+from wageline.session import shared_dir
 from wageline.sources.warehouse_store import current_version, read_published
 
 log = logging.getLogger(__name__)
@@ -54,6 +55,7 @@ def land_records(spark: SparkSession, records: DataFrame, out: str) -> dict[int,
 
     Returns records landed per year.
     """
+    shared_dir(spark)
     records = records.checkpoint()
     headers = year_headers(records)
     counts = {r["fiscal_year"]: r["count"] for r in records.groupBy("fiscal_year").count().collect()}
