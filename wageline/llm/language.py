@@ -184,9 +184,9 @@ def learn_languages(labelled: DataFrame, *, documents: int = SAMPLE_DOCUMENTS,
     firsts = (known.groupBy("lang", F.pmod(order, F.lit(documents)).alias("part"))
               .agg(F.min(order).alias("first")).select("lang", "first"))
     start = F.pmod(order, F.greatest(F.lit(1), F.length("text") - chars)).cast("int") + 1
-    picked = (known.withColumn("first", order).join(firsts, ["lang", "first"], "left_semi")
-              .select("lang", "first", F.substring("text", start, F.lit(chars)).alias("text"))
-              .distinct().collect())
+    parts = known.select("lang", order.alias("first"), F.substring("text", start, F.lit(chars)).alias("text"))
+    # At most ``documents`` rows of two short values per language.
+    picked = parts.join(F.broadcast(firsts), ["lang", "first"], "left_semi").distinct().collect()
     by_language: dict[str, list] = {}
     for row in sorted(picked):
         by_language.setdefault(row["lang"], []).append(row["text"])
