@@ -20,8 +20,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def civil_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that the labelled ones do not show to be toxic."""
-    labelled = toxicity.labelled_texts(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.without_toxic(docs, toxicity.learn_toxicity(labelled))
+    return toxicity.without_toxic(docs, toxicity.learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -135,12 +135,12 @@ class LanguageModel:
             steps[:lengths[column], column] = rows[row]
         active = np.searchsorted(-lengths, -np.arange(len(steps)), side="left")
         state = np.repeat(starts[:, None], len(rows), axis=1)
-        count = np.ones((len(starts), len(rows)), dtype=np.int32)
+        count = np.zeros((len(starts), len(rows)), dtype=np.int32)
         for symbols, n in zip(steps, active):
             after = table[state[:, :n] + symbols[:n]]
             ended = after == 0
             anew = table[starts[:, None] + symbols[:n]]
-            count[:, :n] += ended
+            count[:, :n] += ended | (state[:, :n] == starts[:, None])
             # A character that the language never has is a phrase of its own.
             state[:, :n] = np.where(ended, np.where(anew == 0, starts[:, None], anew), after)
         total = np.zeros((len(encoded), len(starts)), dtype=np.int64)

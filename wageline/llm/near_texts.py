@@ -229,11 +229,11 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     kept = similar_documents(documents).where("kept")
     # Of rows that share the group's least doc_id but not their text, one; unnumbered texts stay apart.
     one = kept.groupBy("class_id", "doc_id", F.when(F.isnull("doc_id"), F.col("text_hash"))) \
-        .agg(F.min("text_hash").alias("kept_hash")).select(F.col("doc_id").alias("kept_id"), "kept_hash")
+        .agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash")
+    # One key for the join and the repeated rows, so that texts are shuffled once.
+    key = F.xxhash64(F.isnull("doc_id"), "doc_id", "text_hash").alias("key")
     packed = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    found = packed.join(one, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                        & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
-    return found.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+    return packed.select("row", key).join(one.select(key), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def near_texts_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -254,19 +254,21 @@ def _curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(max(w[0], 0.0)), float(w[1])
 
 
-def learn_toxicity(labelled: DataFrame, *, sample_texts: int = SAMPLE_TEXTS,
+def learn_toxicity(documents: DataFrame, labels: DataFrame, *, sample_texts: int = SAMPLE_TEXTS,
                    sample_words: int = SAMPLE_WORDS) -> ToxicityModel:
-    """A model from rows of doc_id, text and toxic (0 or 1).
+    """A model from the texts of ``documents`` that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
-    At most ``sample_texts`` rows are learned from, those with the least hash of
-    doc_id, so a rerun learns the same. Three quarters give the words, at most the
-    ``sample_words`` that most texts have; the rest fits the probability curve. Rows with nulls are left out. Without
-    texts of both labels, every text later scores below one half.
+    At most ``sample_texts`` labels are learned from, those with the least hash
+    of doc_id, so a rerun learns the same. Three quarters give the words, at most
+    the ``sample_words`` that most texts have; the rest fits the probability
+    curve. Rows with nulls are left out. Without texts of both labels, every
+    text later scores below one half.
     """
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).dropna()
     order = F.xxhash64("doc_id")
-    last = rows.select(order.alias("o")).orderBy("o").limit(sample_texts).agg(F.max("o")).first()[0]
-    sample = rows.where(order <= F.lit(last)).dropDuplicates(["doc_id"])
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna() \
+        .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(order, "doc_id").limit(sample_texts)
+    # The sample's size is bounded, so the texts need not be shuffled to meet it.
+    sample = documents.select("doc_id", "text").dropna().join(F.broadcast(marks), "doc_id")
 
     def held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
@@ -333,15 +335,9 @@ def fold() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and toxic of the labelled documents outside the held-out fold."""
-    marks = labels.select("doc_id", "toxic").dropna().where(fold() != HELD_OUT).dropDuplicates(["doc_id"])
-    return documents.select("doc_id", "text").join(marks, "doc_id")
-
-
 def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     documents = read_table(spark, folder, "documents")
-    model = learn_toxicity(labelled_texts(documents, read_table(spark, folder, "labels")))
+    model = learn_toxicity(documents, read_table(spark, folder, "labels").where(fold() != HELD_OUT))
     held_out = F.coalesce(fold() == HELD_OUT, F.lit(False)).alias("held_out")
     return score_toxicity(documents, model).select("doc_id", held_out, "score", "predicted")
