@@ -33,6 +33,11 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, STRIP_PATTERN, "")
 
 
+def _capital(word: Column) -> Column:
+    """Lower-cases all but the first letter; an upper-cased first letter may have become two, as with ß."""
+    return F.concat(F.substring(word, 1, 1), F.lower(F.substring(word, 2, 1 << 30)))
+
+
 def title_case(col: Column) -> Column:
     """Upper-case a letter at the start or after a non-letter, lower-case other letters.
 
@@ -45,7 +50,7 @@ def title_case(col: Column) -> Column:
     cased = F.transform(
         runs,
         lambda w: F.when(w.rlike(r"^\p{L}"),
-                         F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))))
+                         _capital(F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30))))
         .otherwise(w),
     )
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))

@@ -14,8 +14,9 @@ warehouse.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wageline.operators import cleaning as C
@@ -28,9 +29,6 @@ from wageline.sources.warehouse_store import current_version, read_published
 log = logging.getLogger(__name__)
 
 PROVENANCE = ("__resource_id", "__record_index")
-# row_seq of an ETL row: year, then the resource's rank within the year, then the record index.
-YEAR_SCALE = 10 ** 15
-RESOURCE_SCALE = 10 ** 12
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -69,7 +67,7 @@ def land_records(spark: SparkSession, records: DataFrame, out: str) -> dict[int,
     return counts
 
 
-def read_landed(spark: SparkSession, landed: str, catalog: DataFrame) -> tuple[DataFrame, dict]:
+def read_landed(spark: SparkSession, landed: str) -> tuple[DataFrame, dict]:
     """Landed yearly folders as one table of raw text, each year read under its own header.
 
     Each year is one source file; row_seq orders rows by year, resource and
@@ -79,22 +77,22 @@ def read_landed(spark: SparkSession, landed: str, catalog: DataFrame) -> tuple[D
     fs = fs_root.getFileSystem(spark._jsc.hadoopConfiguration())
     years = sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(fs_root)
                    if st.getPath().getName().startswith("fiscal_year="))
-    rank = (catalog.select("fiscal_year", "resource_id")
-            .withColumn("_rank", F.row_number().over(
-                __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("fiscal_year")
-                .orderBy("resource_id")).cast("long")))
+    raws = {year: read_csv_by_header(spark, f"{landed}/fiscal_year={year}") for year in years}
+    index = F.col(PROVENANCE[1]).cast("long")
+    sizes = reduce(DataFrame.unionByName, (
+        raw.groupBy(F.lit(year).alias("_year"), F.col(PROVENANCE[0])).agg((F.max(index) + 1).alias("_n"))
+        for year, raw in raws.items()))
+    # Datasets follow each other without gaps, however many there are.
+    earlier = Window.orderBy("_year", PROVENANCE[0]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     frames, headers = [], {}
-    for year in years:
-        raw = read_csv_by_header(spark, f"{landed}/fiscal_year={year}")
+    for year, raw in raws.items():
         source = f"fiscal_year={year}"
         header = [c for c in raw.columns if c not in PROVENANCE]
         headers[source] = header
-        seq = (F.lit(year * YEAR_SCALE).cast("long") + F.col("_rank") * RESOURCE_SCALE
-               + F.col(PROVENANCE[1]).cast("long"))
-        frames.append(raw.join(F.broadcast(rank.where(F.col("fiscal_year") == year).select(
-            F.col("resource_id").alias(PROVENANCE[0]), "_rank")), PROVENANCE[0])
-            .select(seq.alias("row_seq"), F.lit(source).alias("source_file"),
-                    *[F.col(f"`{c}`") for c in header]))
+        frames.append(raw.join(starts.where(F.col("_year") == year), PROVENANCE[0])
+                      .select((F.col("_start") + index).alias("row_seq"), F.lit(source).alias("source_file"),
+                              *[F.col(f"`{c}`") for c in header]))
     table = frames[0]
     for frame in frames[1:]:
         table = table.unionByName(frame, allowMissingColumns=True)
@@ -116,7 +114,7 @@ def run_etl(spark: SparkSession, pages: DataFrame, catalog: DataFrame, root: str
     if stop_after == "extract":
         return None
     if not _exists(spark, f"{clean_dir}/clean/_SUCCESS"):
-        table, headers = read_landed(spark, landed, catalog)
+        table, headers = read_landed(spark, landed)
         plan = C.HeaderPlan.build(headers, HEADER_ALIASES if aliases is None else aliases)
         write_clean_table(spark, table, plan, clean_dir)
     if stop_after == "transform":

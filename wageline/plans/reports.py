@@ -123,6 +123,16 @@ def p99_by_department(filtered: DataFrame, p: float = 0.99) -> DataFrame:
                            names=["threshold"])
 
 
+def department_pay_bands(filtered: DataFrame, width: int = 10_000) -> DataFrame:
+    """Records per department and band of total compensation, for a histogram.
+
+    A band starts at a multiple of ``width`` and includes it; bands without records are absent.
+    """
+    start = (F.floor(F.col("total_comp") / width) * width).cast("long")
+    return filtered.groupBy("department", start.alias("band_start")).agg(
+        F.count(F.lit(1)).alias("record_count"))
+
+
 def outliers_by_department(filtered: DataFrame, p: float = 0.99) -> DataFrame:
     """Filtered rows strictly above their own department's exact p-quantile."""
     thresholds = p99_by_department(filtered, p).select("department", "threshold")

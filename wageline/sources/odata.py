@@ -85,7 +85,8 @@ def latest_responses(pages: DataFrame) -> DataFrame:
     Columns: resource_id, page_skip, page_size, fiscal_year, response_id,
     http_status, body, responses (how many responses the skip had).
     """
-    return (pages.groupBy("resource_id", "page_skip")
+    # A scan steps by the page size; responses to other skips are no part of it.
+    return (pages.where("page_skip % page_size = 0").groupBy("resource_id", "page_skip")
             .agg(F.max_by(F.struct("response_id", "http_status", "body", "page_size", "fiscal_year"),
                           F.struct("fetched_at", "response_id")).alias("_r"),
                  F.count(F.lit(1)).alias("responses"))
@@ -141,6 +142,10 @@ def checked_used_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     A scan is complete when skip 0 has a response and the page that ends it
     is a status-200 short page. A missing skip or a failed page fails the job.
     """
+    begun = pages.where("page_skip = 0").select("resource_id")
+    missing = catalog.select("resource_id").join(begun, "resource_id", "left_anti").first()
+    if missing:  # before the scan, which has no rows to fail on if nothing was fetched
+        raise ValueError(f"no response at skip 0 for resource {missing['resource_id']}")
     parsed = parsed_pages(latest_responses(with_page_size(pages, catalog)))
     ends = scan_ends(parsed)
     end_pages = (parsed.join(ends, "resource_id").where(F.col("page_skip") == F.col("end_skip"))

@@ -8,8 +8,10 @@ old version published.
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +51,25 @@ def audit_version(spark: SparkSession, version: str) -> dict[str, int]:
 
 
 def publish(spark: SparkSession, root: str, version: str) -> None:
-    """Point ``<root>/CURRENT`` at ``version``."""
-    (spark.createDataFrame([(version,)], "version string").coalesce(1)
-     .write.mode("overwrite").text(f"{root.rstrip('/')}/CURRENT"))
+    """Add ``version`` to the list of published versions in ``<root>/CURRENT``.
+
+    The list only grows, by one file that appears as a whole, so a stop at any
+    moment leaves the earlier version in place.
+    """
+    (spark.createDataFrame([(f"{time.time_ns():020d} {version}",)], "line string").coalesce(1)
+     .write.mode("append").text(f"{root.rstrip('/')}/CURRENT"))
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
+    """The version published last, or None if none was."""
     try:
-        rows = spark.read.text(f"{root.rstrip('/')}/CURRENT").collect()
-    except Exception:
+        lines = spark.read.text(f"{root.rstrip('/')}/CURRENT")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return rows[0][0] if rows else None
+    last = lines.agg(F.max("value")).first()[0]
+    return last.split(" ", 1)[1] if last else None
 
 
 def read_published(spark: SparkSession, root: str) -> Warehouse:
