@@ -6,9 +6,11 @@ from datetime import datetime
 import pytest
 
 from wageline.functions.text import title_case
+from wageline.operators.warehouse import employee_years, loader_rows, restated_facts
+from wageline.plans.clean_queries import load_batch
 from wageline.plans.pipeline import run_etl
 from wageline.sources import odata
-from wageline.sources.warehouse_store import current_version, publish
+from wageline.sources.warehouse_store import AuditFailed, current_version, publish, read_published, write_audited
 
 PAGES = ("response_id long, resource_id string, page_skip long, page_top int, http_status int, "
          "fetched_at timestamp, body string")
@@ -55,3 +57,57 @@ def test_title_case_of_letters_that_grow(spark):
     once = words.select(title_case(words["w"]).alias("w"))
     assert [r.w for r in once.collect()] == ["Ssa", "Ssa", "Straße"]
     assert [r[0] for r in once.select(title_case(once["w"])).collect()] == ["Ssa", "Ssa", "Straße"]
+
+
+CLEAN = "row_seq long, fiscal_year int, name string, department string, job_title string, base_pay int"
+
+
+def test_batches_join_the_published_warehouse(spark, tmp_path):
+    root = str(tmp_path)
+    first = spark.createDataFrame([(0, 2021, "Ann", "Fire", "Clerk", 10), (1, 2021, "Ann", "Fire", "Clerk", 11)],
+                                  CLEAN)
+    second = spark.createDataFrame([(0, 2021, "Ann", "Fire", "Clerk", 12), (1, 2022, "Ann", "Fire", "Clerk", 13),
+                                    (2, 2022, "Bo", "Fire", None, 14)], first.schema)
+
+    def load(rows):
+        done = load_batch(spark, rows, root)
+        return [done[c] for c in ("rows_read", "departments", "job_titles", "fiscal_years", "employees", "compensation")]
+
+    assert load(first) == [2, 1, 1, 1, 1, 1]
+    old = read_published(spark, root).compensation.collect()
+    assert load(second) == [3, 0, 1, 1, 1, 2]
+    assert load(second) == [3, 0, 0, 0, 0, 0]
+    now = read_published(spark, root)
+    assert set(old) < set(now.compensation.collect())
+    assert sorted(int(r["base_pay"]) for r in now.compensation.collect()) == [10, 13, 14]
+    restated = restated_facts(now.as_dict(), employee_years(loader_rows(second))).collect()
+    assert [(r["fiscal_year"], r["column"], int(r["stored_amount"]), int(r["new_amount"])) for r in restated] == \
+        [(2021, "base_pay", 10, 12)]
+
+
+def test_a_failed_audit_leaves_the_published_warehouse(spark, tmp_path):
+    root = str(tmp_path)
+    load_batch(spark, spark.createDataFrame([(0, 2021, "Ann", "Fire", "Clerk", 10)],
+                                            CLEAN), root)
+    before = read_published(spark, root)
+    with pytest.raises(AuditFailed, match="compensation_id_unique"):
+        write_audited(spark, before.as_dict(), root, onto=before)  # every row once more
+    assert read_published(spark, root).compensation.count() == 1
+
+
+def test_keys_that_clean_to_one_name_fail_before_landing(spark, tmp_path):
+    number, *rest, text = response(1, "r", 2021)
+    pages = spark.createDataFrame([(number, *rest, text.replace('"Base Pay"', '"Base pay": "1", "Base Pay"'))], PAGES)
+    with pytest.raises(ValueError, match="both clean to 'base_pay'"):
+        run_etl(spark, pages, spark.createDataFrame([("r", 2021, "t", 1000)], CATALOG), str(tmp_path))
+    assert not (tmp_path / "landed").exists()
+
+
+def test_the_chain_resumes_after_each_stage(spark, tmp_path):
+    pages = spark.createDataFrame([response(1, "r", 2021), response(2, "s", 2022)], PAGES)
+    catalog = spark.createDataFrame([("r", 2021, "t", 1000), ("s", 2022, "t", 1000)], CATALOG)
+    for stage in ("extract", "transform"):
+        assert run_etl(spark, pages, catalog, str(tmp_path), stop_after=stage) is None
+    # Stages that are done do not read their input again.
+    warehouse = run_etl(spark, pages.limit(0), catalog, str(tmp_path))
+    assert sorted(r["name"] for r in warehouse.employees.collect()) == ["Person 1", "Person 2"]

@@ -2,8 +2,8 @@
 
 An employee is an exact (name, department, job_title); for each employee and
 fiscal year the clean row with the smallest row_seq wins whole. Every table
-derives from one partially aggregated pass keyed by (employee, year): it
-yields the winning row, the first row_seq and the row count per key, so a
+derives from one partially aggregated table keyed by (employee, year), which a
+load writes once: it has the winning row, the first row_seq and the row count per key, so a
 hot key (say, thousands of redacted names in one job) collapses inside each
 task before the shuffle. Departments, titles, years and employees are then
 small aggregates of that table.
@@ -126,9 +126,12 @@ class LoadedWarehouse:
 
 
 def build_warehouse(clean: DataFrame) -> LoadedWarehouse:
-    """All five tables from one clean batch (ids = first row_seq of each member)."""
-    rows = loader_rows(clean)
-    ey = employee_years(rows)
+    """All five tables from one clean batch."""
+    return warehouse_tables(employee_years(loader_rows(clean)))
+
+
+def warehouse_tables(ey: DataFrame) -> LoadedWarehouse:
+    """All five tables from ``employee_years`` (ids = first row_seq of each member)."""
     depts = department_members(ey).select(F.col("first_row_seq").alias("id"), F.col("department").alias("name"))
     titles = job_title_members(ey).select(F.col("first_row_seq").alias("id"), F.col("job_title").alias("title"))
     years = fiscal_year_members(ey).select("year")
@@ -145,15 +148,21 @@ def build_warehouse(clean: DataFrame) -> LoadedWarehouse:
     return LoadedWarehouse(depts, titles, years, emps, comp, facts_by_name(ey))
 
 
-def facts_from_tables(departments: DataFrame, job_titles: DataFrame, employees: DataFrame,
-                      compensation: DataFrame) -> DataFrame:
-    """Named facts of a stored warehouse (inner joins through the employee)."""
+def named_facts(departments: DataFrame, job_titles: DataFrame, employees: DataFrame,
+                compensation: DataFrame) -> DataFrame:
+    """Stored facts with their employee's name, department and job title (inner joins)."""
     named = (employees.select(F.col("id").alias("employee_id"), "name", "department_id", "job_title_id")
              .join(departments.select(F.col("id").alias("department_id"), F.col("name").alias("department")),
                    "department_id")
              .join(job_titles.select(F.col("id").alias("job_title_id"), F.col("title").alias("job_title")),
                    "job_title_id"))
-    return compensation.join(named, "employee_id").select(*FACT_OUTPUT_COLUMNS)
+    return compensation.join(named, "employee_id")
+
+
+def facts_from_tables(departments: DataFrame, job_titles: DataFrame, employees: DataFrame,
+                      compensation: DataFrame) -> DataFrame:
+    """Facts of a stored warehouse with names instead of ids, in the published column order."""
+    return named_facts(departments, job_titles, employees, compensation).select(*FACT_OUTPUT_COLUMNS)
 
 
 def existing_fact_keys(departments, job_titles, employees, compensation) -> DataFrame:
@@ -162,21 +171,33 @@ def existing_fact_keys(departments, job_titles, employees, compensation) -> Data
         *EMPLOYEE_KEY, "fiscal_year").distinct()
 
 
-def incremental_facts(existing: dict[str, DataFrame], clean: DataFrame) -> DataFrame:
-    """Facts of a new batch whose (employee, year) holds no fact in the existing warehouse."""
-    ey = employee_years(loader_rows(clean))
-    keys = existing_fact_keys(existing["departments"], existing["job_titles"], existing["employees"],
-                              existing["compensation"])
-    return facts_by_name(ey.join(keys, [*EMPLOYEE_KEY, "fiscal_year"], "left_anti"))
+def restated_facts(existing: dict[str, DataFrame], ey: DataFrame) -> DataFrame:
+    """Amounts that a new batch states differently from the facts already stored.
 
-
-def append_batch(existing: dict[str, DataFrame], clean: DataFrame) -> dict[str, DataFrame]:
-    """The warehouse with a new batch appended: new members and facts only.
+    One row per fact and money column: compensation_id, fiscal_year, column,
+    stored_amount, new_amount. Null counts as 0. Of several stored facts for
+    one employee and year, the one with the smallest id is compared.
+    """
+    names = list(FACT_MONEY.values())
+    stored = (named_facts(existing["departments"], existing["job_titles"], existing["employees"],
+                          existing["compensation"])
+              .groupBy(*EMPLOYEE_KEY, "fiscal_year")
+              .agg(F.min("id").alias("compensation_id"), F.min_by(F.struct(*names), "id").alias("stored")))
+    new = ey.select(*EMPLOYEE_KEY, "fiscal_year", F.struct(*fact_money()).alias("new"))
+    amounts = F.array(*[F.struct(F.lit(n).alias("column"),
+                                 F.col(f"stored.{n}").cast(FACT_MONEY_TYPE).alias("stored_amount"),
+                                 F.col(f"new.{n}").alias("new_amount")) for n in names])
+    return (stored.join(new, [*EMPLOYEE_KEY, "fiscal_year"])
+            .select("compensation_id", "fiscal_year", F.inline(amounts))
+            .where("coalesce(stored_amount, 0) <> coalesce(new_amount, 0)"))
+
+
+def new_rows(existing: dict[str, DataFrame], ey: DataFrame) -> dict[str, DataFrame]:
+    """The rows that a batch, given by its ``employee_years``, adds to each table of a warehouse.
 
     Existing rows and ids never change. New ids are the batch's first
     row_seq shifted past the largest stored id, so they collide with none.
     """
-    ey = employee_years(loader_rows(clean))
     base = (existing["departments"].select(F.max("id").alias("m"))
             .unionByName(existing["job_titles"].select(F.max("id").alias("m")))
             .unionByName(existing["employees"].select(F.max("id").alias("m")))

@@ -10,6 +10,7 @@ back, so the returned rows are the published ones.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from wageline.schemas import FACT_OUTPUT_COLUMNS, HEADER_ALIASES, LITERAL_HEADER
 from wageline.session import run_dir
 from wageline.sources.csv_files import csv_round_trip
 from wageline.sources.tables import Warehouse, landed_pay
-from wageline.sources.warehouse_store import read_published, read_version, write_audited, write_version
+from wageline.sources.warehouse_store import (
+    publish, published_parts, read_published, read_version, union, violations, write_audited,
+)
 
 log = logging.getLogger(__name__)
 
@@ -151,12 +154,47 @@ def stage_row_counts_query(spark, folder):
                       for c in ("duplicate_rows", "clean_rows", "fact_rows", "skipped_rows")]))
 
 
+def load_batch(spark: SparkSession, clean: DataFrame, root: str, known: dict | None = None) -> dict:
+    """Add one clean batch to the warehouse published under ``root``, which it starts if there is none.
+
+    Only new members and facts are written, audited and published; stored rows
+    never change. ``known`` are violations that the warehouse had before.
+    Returns the new version's folder, the rows read and the rows added to each table.
+    """
+    staged = f"{root}/batches/{uuid.uuid4().hex}"
+    W.employee_years(W.loader_rows(clean)).write.parquet(staged)
+    ey = spark.read.parquet(staged)
+    before = read_published(spark, root) if published_parts(spark, root) else None
+    tables = W.new_rows(before.as_dict(), ey) if before else W.warehouse_tables(ey).tables()
+    version = write_audited(spark, tables, root, before, known)
+    added = {name: table.count() for name, table in read_version(spark, version).as_dict().items()}
+    read = ey.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    log.info("%s published: %d rows read, %d facts kept", version, read, added["compensation"])
+    return {"version": version, "rows_read": read, **added}
+
+
 def load_warehouse_from_clean(spark: SparkSession, clean: DataFrame, root: str) -> Warehouse:
     """Build, audit and publish the warehouse of one clean table under ``root``."""
-    loaded = W.build_warehouse(clean)
-    version = write_audited(spark, loaded.tables(), root)
-    log.info("warehouse published at %s", version)
-    return read_version(spark, version)
+    load_batch(spark, clean, root)
+    return read_published(spark, root)
+
+
+def load_by_file(spark: SparkSession, deduped: DataFrame, root: str) -> DataFrame:
+    """Load clean rows file by file, in order of their smallest row_seq, each load adding what is new.
+
+    Returns one row per source_file with the rows it brought and what it added.
+    """
+    files = deduped.groupBy("source_file").agg(F.min("row_seq").alias("first")).orderBy("first").collect()
+    report, facts = [], 0
+    for order, file in enumerate(files, 1):
+        batch = deduped.where(F.col("source_file") == file["source_file"])
+        n = load_batch(spark, C.clean_output(batch), root)
+        facts += n["compensation"]
+        report.append((file["source_file"], order, n["rows_read"], n["departments"], n["job_titles"],
+                       n["employees"], n["compensation"], facts))
+    return spark.createDataFrame(report, "source_file string, load_order int, rows_read bigint, "
+                                         "departments_added bigint, job_titles_added bigint, "
+                                         "employees_added bigint, facts_added bigint, facts_total bigint")
 
 
 def _load(spark, folder, aliases):
@@ -176,19 +214,29 @@ def load_warehouse_literal_aliases_query(spark, folder):
     return _load(spark, folder, LITERAL_HEADER_ALIASES)
 
 
+def warehouse_load_by_file_query(spark, folder):
+    """What each yearly file adds to a warehouse that starts empty."""
+    landed, plan = _landed(spark, folder)
+    out = run_dir(spark, "load_by_file")
+    C.drop_duplicates_first(C.cleaned_rows(landed, plan)).write.partitionBy("source_file").parquet(f"{out}/clean")
+    return load_by_file(spark, spark.read.parquet(f"{out}/clean"), f"{out}/warehouse")
+
+
 def incremental_load_query(spark, folder):
-    """Facts a new clean batch adds to the stored warehouse; the appended warehouse is written."""
-    existing = Warehouse.read(spark, folder).as_dict()
-    clean = _clean(spark, folder)
-    added = W.append_batch(existing, clean)
+    """Facts that the landed rows add to the stored warehouse, which is published with them added."""
     root = f"{run_dir(spark, 'incremental_load')}/warehouse"
-    combined = {k: existing[k].select(*added[k].columns).unionByName(added[k]) for k in existing}
-    version = write_version(combined, root)
-    added_facts = read_version(spark, version).compensation.join(
-        existing["compensation"].select("id"), "id", "left_anti")
-    wh = read_version(spark, version)
-    return W.facts_from_tables(wh.departments, wh.job_titles, wh.employees, added_facts).select(
-        *FACT_OUTPUT_COLUMNS)
+    publish(spark, root, folder)
+    before = read_published(spark, root)
+    loaded = load_batch(spark, _clean(spark, folder), root, violations(before))
+    added = read_version(spark, loaded["version"])
+    wh = union(before, added)
+    return W.facts_from_tables(wh.departments, wh.job_titles, wh.employees, added.compensation)
+
+
+def restated_facts_query(spark, folder):
+    """Amounts that the landed rows state differently from the stored warehouse."""
+    return W.restated_facts(Warehouse.read(spark, folder).as_dict(),
+                            W.employee_years(W.loader_rows(_clean(spark, folder))))
 
 
 def warehouse_audit_query(spark, folder):

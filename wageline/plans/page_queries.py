@@ -23,7 +23,7 @@ def page_fetch_audit_query(spark, folder):
 
 
 def extract_landing_query(spark, folder):
-    """Landed records of every catalogued resource; the landing folders are written too."""
+    """Landed records of every catalogued resource, which are written as one folder per year too."""
     from wageline.plans.pipeline import land_records
     from wageline.session import run_dir
     records = O.extract_landing(odata_pages(spark, folder), dataset_catalog(spark, folder))

@@ -23,7 +23,6 @@ from wageline.operators import cleaning as C
 from wageline.schemas import HEADER_ALIASES
 from wageline.sources import odata as O
 from wageline.sources.csv_files import read_csv_by_header, write_csv
-from wageline.session import shared_dir
 from wageline.sources.warehouse_store import current_version, read_published
 
 log = logging.getLogger(__name__)
@@ -48,14 +47,13 @@ def year_headers(records: DataFrame) -> dict[int, list[str]]:
     return {y: [k for _, k in sorted(v)] for y, v in out.items()}
 
 
-def land_records(spark: SparkSession, records: DataFrame, out: str) -> dict[int, int]:
+def land_records(spark: SparkSession, records: DataFrame, out: str,
+                 headers: dict[int, list[str]] | None = None) -> dict[int, int]:
     """Write one CSV folder per fiscal year (replacing an earlier landing of that year).
 
-    Returns records landed per year.
+    ``headers`` are those of ``year_headers``, if known already. Returns records landed per year.
     """
-    shared_dir(spark)
-    records = records.checkpoint()
-    headers = year_headers(records)
+    headers = year_headers(records) if headers is None else headers
     counts = {r["fiscal_year"]: r["count"] for r in records.groupBy("fiscal_year").count().collect()}
     for year, keys in sorted(headers.items()):
         cols = [F.col("fields")[k].alias(k) for k in keys if k != "fiscal_year"]
@@ -107,15 +105,20 @@ def run_etl(spark: SparkSession, pages: DataFrame, catalog: DataFrame, root: str
     as a stop would.
     """
     from wageline.plans.clean_queries import load_warehouse_from_clean, write_clean_table
+    names = HEADER_ALIASES if aliases is None else aliases
     landed, clean_dir, wh_dir = f"{root}/landed", f"{root}/clean_stage", f"{root}/warehouse"
     if not _exists(spark, f"{root}/_EXTRACTED"):
-        land_records(spark, O.extract_landing(pages, catalog), landed)
+        records = O.extract_landing(pages, catalog)
+        headers = year_headers(records)
+        # Keys that clean to one name would lose values on the way: fail before landing them.
+        C.HeaderPlan.build({str(year): keys for year, keys in headers.items()}, names)
+        land_records(spark, records, landed, headers)
         spark.createDataFrame([("done",)], "s string").write.mode("overwrite").text(f"{root}/_EXTRACTED")
     if stop_after == "extract":
         return None
     if not _exists(spark, f"{clean_dir}/clean/_SUCCESS"):
         table, headers = read_landed(spark, landed)
-        plan = C.HeaderPlan.build(headers, HEADER_ALIASES if aliases is None else aliases)
+        plan = C.HeaderPlan.build(headers, names)
         write_clean_table(spark, table, plan, clean_dir)
     if stop_after == "transform":
         return None

@@ -129,6 +129,10 @@ def kpi_cards_display_query(spark, folder):
     return R.kpi_cards_display(_filtered(spark, folder))
 
 
+def workforce_moves_query(spark, folder):
+    return R.workforce_moves(_view(spark, folder))
+
+
 def cash_total_mismatch_query(spark, folder):
     return R.cash_total_mismatch(Warehouse.read(spark, folder).compensation)
 
@@ -379,3 +383,17 @@ UNION ALL SELECT 'fiscal_years', COUNT(*) FROM fiscal_years
 UNION ALL SELECT 'employees', COUNT(*) FROM employees
 UNION ALL SELECT 'compensation', COUNT(*) FROM compensation
 """
+
+WORKFORCE_MOVES_SQL = """
+WITH once AS (
+    SELECT name, fiscal_year, any_value(department) AS department, any_value(job_title) AS job_title,
+           any_value(total_comp) AS total_comp
+    FROM (""" + ANALYTIC_VIEW_SQL + """) v
+    WHERE name <> '' AND name <> 'Name Withheld'
+    GROUP BY name, fiscal_year HAVING COUNT(*) = 1)
+SELECT n.fiscal_year, p.department AS from_department, n.department AS to_department, COUNT(*) AS people,
+       COUNT(*) FILTER (WHERE n.job_title <> p.job_title) AS title_changes,
+       CAST(SUM(n.total_comp) - SUM(p.total_comp) AS DECIMAL(38,2)) AS pay_change
+FROM once n JOIN once p ON n.name = p.name AND n.fiscal_year = p.fiscal_year + 1
+GROUP BY ALL
+"""

@@ -325,3 +325,23 @@ def overview_page(filtered: DataFrame, view: DataFrame) -> DataFrame:
     for s in sections[1:]:
         out = out.unionByName(s)
     return out
+
+
+def workforce_moves(view: DataFrame) -> DataFrame:
+    """People followed from one fiscal year to the next, by the departments they were in.
+
+    A name is followed where exactly one row of each year has it; redacted and
+    empty names are not. Yearly rows of a name are partially aggregated, so a
+    name that thousands share costs no more than others.
+    """
+    yearly = (view.where(~F.col("name").isin("", "Name Withheld")).groupBy("name", "fiscal_year")
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   F.min(F.struct("department", "job_title", "total_comp")).alias("at"))
+              .where("rows = 1"))
+    before = yearly.select("name", (F.col("fiscal_year") + 1).alias("fiscal_year"), F.col("at").alias("was"))
+    return (yearly.join(before, ["name", "fiscal_year"])
+            .groupBy("fiscal_year", F.col("was.department").alias("from_department"),
+                     F.col("at.department").alias("to_department"))
+            .agg(F.count(F.lit(1)).alias("people"),
+                 F.count_if(F.col("at.job_title") != F.col("was.job_title")).alias("title_changes"),
+                 F.sum(F.col("at.total_comp") - F.col("was.total_comp")).cast("decimal(38,2)").alias("pay_change")))

@@ -5,10 +5,11 @@ An API scan requests ``$top=page_size`` records at ``$skip`` 0, page_size,
 repeat a skip (a scan re-run after a failure, or a page fetched again with a
 corrected value), so for each (resource, skip) the latest response wins.
 
-Everything here is set-based: the latest response per skip is a partially
-aggregated ``max_by``; the end of each scan is the smallest skip whose page
-fails, is short or has no successor (a self-join on ``skip + page_size``);
-records are exploded from the used pages only. Nothing walks pages in a loop.
+Everything here is set-based: every body is parsed once into a stored table;
+the latest response per skip is a partially aggregated ``max_by`` over narrow
+columns; the end of each scan is the smallest skip whose page fails, is short
+or has no successor (a self-join on ``skip + page_size``); records are
+exploded from the used pages only. Nothing walks pages in a loop.
 
 Page bodies are parsed by a small Arrow-batched Python helper because record
 values must keep the exact text of JSON numbers (``1000.50`` stays
@@ -22,11 +23,13 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from wageline.session import run_dir
+
 RECORDS_TYPE = ArrayType(MapType(StringType(), StringType()))
 
 # Ship this module's helpers to Python workers by value, so executors need
@@ -79,38 +82,50 @@ def with_page_size(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     return pages.join(catalog.select("resource_id", "page_size", "fiscal_year"), "resource_id")
 
 
-def latest_responses(pages: DataFrame) -> DataFrame:
-    """One row per (resource, skip): the latest response (by fetched_at, then response_id).
+def parsed_responses(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Responses at the skips a scan steps through, each with its records and their number.
 
-    Columns: resource_id, page_skip, page_size, fiscal_year, response_id,
-    http_status, body, responses (how many responses the skip had).
+    Works row by row, so it serves tables and streams alike. Only status-200
+    bodies have records. Responses to skips between the steps are no part of a scan.
     """
-    # A scan steps by the page size; responses to other skips are no part of it.
-    return (pages.where("page_skip % page_size = 0").groupBy("resource_id", "page_skip")
-            .agg(F.max_by(F.struct("response_id", "http_status", "body", "page_size", "fiscal_year"),
-                          F.struct("fetched_at", "response_id")).alias("_r"),
-                 F.count(F.lit(1)).alias("responses"))
-            .select("resource_id", "page_skip", "_r.page_size", "_r.fiscal_year", "_r.response_id",
-                    "_r.http_status", "_r.body", "responses"))
+    records = F.when(F.col("http_status") == 200, body_records(F.col("body")))
+    return (with_page_size(pages, catalog).where("page_skip % page_size = 0")
+            .select("response_id", "resource_id", "page_skip", "page_size", "http_status", "fetched_at",
+                    records.alias("records"), F.col("fiscal_year").cast("int").alias("fiscal_year"))
+            .select("*", F.greatest(F.size("records"), F.lit(0)).alias("record_count")))
 
 
-def parsed_pages(latest: DataFrame) -> DataFrame:
-    """Latest responses with their records (empty unless status 200) and record_count."""
-    records = F.when(F.col("http_status") == 200, body_records(F.col("body")))
-    return (latest.select("*", records.alias("records"))
-            .select("resource_id", "page_skip", "page_size", "fiscal_year", "response_id",
-                    "http_status", "responses", "records",
-                    F.when(F.col("http_status") == 200, F.coalesce(F.size("records"), F.lit(0)))
-                    .otherwise(F.lit(0)).cast("int").alias("record_count")))
+def stored_responses(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``parsed_responses`` written once under the shared folder, by fiscal year, and read back.
+
+    Choosing pages then reads a few narrow columns, and no body is parsed twice.
+    """
+    spark = pages.sparkSession
+    parsed = parsed_responses(pages, catalog)
+    out = f"{run_dir(spark, 'responses')}/parsed"
+    parsed.write.partitionBy("fiscal_year").parquet(out)
+    return spark.read.schema(parsed.schema).parquet(out)
+
+
+def latest_responses(parsed: DataFrame) -> DataFrame:
+    """One row per (resource, skip): its latest response (by fetched_at, then response_id), without records.
+
+    ``responses`` says how many responses the skip had.
+    """
+    kept = ("response_id", "page_size", "fiscal_year", "http_status", "record_count")
+    return (parsed.groupBy("resource_id", "page_skip")
+            .agg(F.max_by(F.struct(*kept), F.struct("fetched_at", "response_id")).alias("_r"),
+                 F.count(F.lit(1)).alias("responses"))
+            .select("resource_id", "page_skip", "_r.*", "responses"))
 
 
-def scan_ends(parsed: DataFrame) -> DataFrame:
+def scan_ends(latest: DataFrame) -> DataFrame:
     """Per resource whose skip 0 has a response: the skip of the page that ends its scan.
 
     A page ends the scan when it is not status 200, holds fewer than
     page_size records, or the next skip has no response.
     """
-    meta = parsed.select("resource_id", "page_skip", "page_size", "http_status", "record_count")
+    meta = latest.select("resource_id", "page_skip", "page_size", "http_status", "record_count")
     nxt = meta.select("resource_id", (F.col("page_skip") - F.col("page_size")).alias("page_skip"),
                       F.lit(True).alias("_has_next"))
     ends_here = ((F.col("http_status") != 200) | (F.col("record_count") < F.col("page_size"))
@@ -123,66 +138,63 @@ def scan_ends(parsed: DataFrame) -> DataFrame:
             .select("resource_id", "end_skip"))
 
 
-def used_pages(parsed: DataFrame, ends: DataFrame) -> DataFrame:
+def used_pages(latest: DataFrame) -> DataFrame:
     """Pages a sequential scan uses: skips up to its end, with ``last`` marking the end."""
-    return (parsed.join(ends, "resource_id")
+    return (latest.join(scan_ends(latest), "resource_id")
             .where(F.col("page_skip") <= F.col("end_skip"))
             .withColumn("last", F.col("page_skip") == F.col("end_skip")))
 
 
 def paged_scan_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    parsed = parsed_pages(latest_responses(with_page_size(pages, catalog)))
-    return used_pages(parsed, scan_ends(parsed)).select(
+    return used_pages(latest_responses(stored_responses(pages, catalog))).select(
         "resource_id", "page_skip", "response_id", "http_status", "record_count", "last")
 
 
-def checked_used_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Used pages of every catalogued resource; the job fails on an incomplete scan.
+def scanned_records(parsed: DataFrame) -> DataFrame:
+    """Records of every complete scan: resource_id, fiscal_year, record_index, record (as published).
 
-    A scan is complete when skip 0 has a response and the page that ends it
-    is a status-200 short page. A missing skip or a failed page fails the job.
+    A scan is complete when it ends on a status-200 page with fewer than
+    page_size records; other resources give no records.
     """
-    begun = pages.where("page_skip = 0").select("resource_id")
-    missing = catalog.select("resource_id").join(begun, "resource_id", "left_anti").first()
-    if missing:  # before the scan, which has no rows to fail on if nothing was fetched
-        raise ValueError(f"no response at skip 0 for resource {missing['resource_id']}")
-    parsed = parsed_pages(latest_responses(with_page_size(pages, catalog)))
-    ends = scan_ends(parsed)
-    end_pages = (parsed.join(ends, "resource_id").where(F.col("page_skip") == F.col("end_skip"))
-                 .select("resource_id", F.col("http_status").alias("_end_status"),
-                         F.col("record_count").alias("_end_count"), F.col("page_size").alias("_ps")))
-    verdict = (catalog.select("resource_id").join(end_pages, "resource_id", "left")
-               .select("resource_id", F.when(
-                   F.col("_end_status").isNull(),
-                   F.raise_error(F.concat(F.lit("no response at skip 0 for resource "), F.col("resource_id"))))
-                   .when(F.col("_end_status") != 200,
-                         F.raise_error(F.concat(F.lit("failed page response ends the scan of "), F.col("resource_id"))))
-                   .when(F.col("_end_count") >= F.col("_ps"),
-                         F.raise_error(F.concat(F.lit("missing page response in the scan of "), F.col("resource_id"))))
-                   .otherwise(F.lit(True)).alias("_ok")))
-    return used_pages(parsed, ends).join(verdict.where(F.col("_ok")), "resource_id")
-
-
-def _without_key(m: Column, key: str) -> Column:
-    return F.map_filter(m, lambda k, v: k != F.lit(key))
-
-
-def scanned_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Records of the used pages: resource_id, fiscal_year, record_index, record (as published)."""
-    used = checked_used_pages(pages, catalog)
-    return used.select("resource_id", "fiscal_year", "page_skip",
-                       F.posexplode("records").alias("pos", "record")).select(
-        "resource_id", F.col("fiscal_year").cast("int").alias("fiscal_year"),
-        (F.col("page_skip") + F.col("pos")).cast("long").alias("record_index"), "record")
+    used = used_pages(latest_responses(parsed))
+    complete = used.where("last and http_status = 200 and record_count < page_size").select("resource_id")
+    chosen = used.join(complete, "resource_id", "left_semi").select("response_id")
+    return (parsed.join(chosen, "response_id", "left_semi")
+            .select("resource_id", "fiscal_year", "page_skip", F.posexplode("records").alias("pos", "record"))
+            .select("resource_id", "fiscal_year",
+                    (F.col("page_skip") + F.col("pos")).cast("long").alias("record_index"), "record"))
 
 
-def extract_landing(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+def checked_responses(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``stored_responses``, once the scan of every catalogued resource is known to be complete.
+
+    A missing or failed page raises an error before anything is landed.
+    """
+    parsed = stored_responses(pages, catalog)
+    ends = used_pages(latest_responses(parsed)).where("last")
+    broken = (catalog.select("resource_id").join(ends, "resource_id", "left")
+              .where("http_status is null or http_status <> 200 or record_count >= page_size").first())
+    if broken and broken["http_status"] is None:
+        raise ValueError(f"no response at skip 0 for resource {broken['resource_id']}")
+    if broken:
+        what = "failed" if broken["http_status"] != 200 else "missing next"
+        raise ValueError(f"{what} page at skip {broken['page_skip']} of resource {broken['resource_id']}")
+    return parsed
+
+
+def landed_fields(parsed: DataFrame) -> DataFrame:
     """Landed records: resource_id, fiscal_year (from the catalog), record_index, fields.
 
     ``fields`` holds every key of the record except its own fiscal_year.
     """
-    return scanned_records(pages, catalog).select(
-        "resource_id", "fiscal_year", "record_index", _without_key(F.col("record"), "fiscal_year").alias("fields"))
+    return scanned_records(parsed).select(
+        "resource_id", "fiscal_year", "record_index",
+        F.map_filter("record", lambda key, _: key != "fiscal_year").alias("fields"))
+
+
+def extract_landing(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Landed records of every catalogued resource; fails on an incomplete scan."""
+    return landed_fields(checked_responses(pages, catalog))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -194,7 +206,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def record_key_profile(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per (fiscal_year, key): scanned records having the key, and datasets publishing it."""
-    keys = scanned_records(pages, catalog).select(
+    keys = scanned_records(checked_responses(pages, catalog)).select(
         "fiscal_year", "resource_id", F.explode(F.map_keys("record")).alias("key"))
     per_resource = keys.groupBy("fiscal_year", "key", "resource_id").agg(F.count(F.lit(1)).alias("n"))
     return per_resource.groupBy("fiscal_year", "key").agg(
@@ -208,8 +220,7 @@ def page_fetch_audit(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(F.col("http_status") != 200, 1)).alias("error_responses"),
         F.count_distinct("page_skip").alias("_skips"))
-    parsed = parsed_pages(latest_responses(scoped))
-    used = used_pages(parsed, scan_ends(parsed))
+    used = used_pages(latest_responses(stored_responses(pages, catalog)))
     used_n = used.groupBy("resource_id").agg(
         F.count(F.lit(1)).alias("pages_used"),
         F.sum("record_count").cast("long").alias("records"),

@@ -1,23 +1,27 @@
-"""Publishing the warehouse: five Parquet tables that replace the old ones together.
+"""Publishing the warehouse: five Parquet tables that change together.
 
-A load writes a new version folder, audits it, and only then points the
-``CURRENT`` marker at it. Readers resolve the marker, so they see either the
-old five tables or the new five, never a mix, and a failed load leaves the
-old version published.
+A load writes a new version folder, audits it, and only then adds it to the
+log of published versions, ``CURRENT``. A version either replaces what was
+published before or holds only new rows that join it. Readers follow the log,
+so they see all five tables of a load or none, and a failed load leaves the
+warehouse as it was.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wageline.operators.audit import warehouse_audit
-from wageline.schemas import WAREHOUSE_TABLES
-from wageline.sources.tables import Warehouse
+from wageline.schemas import FACT_MONEY_COLUMNS, WAREHOUSE_TABLES
+from wageline.sources.tables import Warehouse, read_table
+
+FACT_COLUMNS = {"id": "bigint", "employee_id": "bigint", "fiscal_year": "int",
+                **dict.fromkeys(FACT_MONEY_COLUMNS, "decimal(12,2)")}
 
 
 class AuditFailed(RuntimeError):
@@ -36,55 +40,75 @@ def write_version(tables: dict[str, DataFrame], root: str) -> str:
 
 
 def read_version(spark: SparkSession, version: str) -> Warehouse:
-    wh = Warehouse.read(spark, version)
-    comp = wh.compensation
-    cols = ["id", "employee_id", "fiscal_year"] + [c for c in comp.columns
-                                                   if c not in ("id", "employee_id", "fiscal_year")]
-    return Warehouse(wh.departments, wh.job_titles, wh.fiscal_years, wh.employees,
-                     comp.select(*cols).withColumn("fiscal_year", F.col("fiscal_year").cast("int")))
+    """The tables of one version; facts have a set schema, as a version may add none."""
+    read = {name: read_table(spark, version, name) for name in WAREHOUSE_TABLES if name != "compensation"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in FACT_COLUMNS.items())
+    facts = spark.read.schema(schema).parquet(f"{version.rstrip('/')}/compensation.parquet")
+    return Warehouse(**read, compensation=facts.select(*FACT_COLUMNS))
+
+
+def union(*parts: Warehouse) -> Warehouse:
+    """The rows of all parts, table by table, with the columns of the first."""
+    tables = [part.as_dict() for part in parts]
+    return Warehouse(**{name: reduce(DataFrame.unionByName, (t[name].select(*tables[0][name].columns) for t in tables))
+                        for name in WAREHOUSE_TABLES})
 
 
-def audit_version(spark: SparkSession, version: str) -> dict[str, int]:
-    wh = read_version(spark, version)
+def violations(wh: Warehouse) -> dict[str, int]:
+    """Violations of each integrity rule."""
     return {r["rule"]: r["violations"] for r in warehouse_audit(
         wh.departments, wh.job_titles, wh.fiscal_years, wh.employees, wh.compensation).collect()}
 
 
-def publish(spark: SparkSession, root: str, version: str) -> None:
-    """Add ``version`` to the list of published versions in ``<root>/CURRENT``.
+def publish(spark: SparkSession, root: str, version: str, joins: bool = False) -> None:
+    """Log ``version`` as published under ``root``; with ``joins`` it adds to what was published before.
 
-    The list only grows, by one file that appears as a whole, so a stop at any
-    moment leaves the earlier version in place.
+    The log only grows, by one file that appears as a whole, so a stop at any
+    moment leaves the earlier warehouse in place.
     """
-    (spark.createDataFrame([(f"{time.time_ns():020d} {version}",)], "line string").coalesce(1)
-     .write.mode("append").text(f"{root.rstrip('/')}/CURRENT"))
+    line = f"{time.time_ns():020d} {'joins' if joins else 'replaces'} {version}"
+    spark.createDataFrame([(line,)], "line string").coalesce(1).write.mode("append").text(f"{root.rstrip('/')}/CURRENT")
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The version published last, or None if none was."""
+def published_parts(spark: SparkSession, root: str) -> list[str]:
+    """The last whole version and those that joined it since, oldest first; empty if none was published."""
     try:
-        lines = spark.read.text(f"{root.rstrip('/')}/CURRENT")
+        lines = spark.read.text(f"{root.rstrip('/')}/CURRENT").orderBy("value").collect()
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    last = lines.agg(F.max("value")).first()[0]
-    return last.split(" ", 1)[1] if last else None
+        return []
+    parts = []
+    for line in lines:  # one line for each load
+        _, how, version = line["value"].split(" ", 2)
+        parts = [*parts, version] if how == "joins" else [version]
+    return parts
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The whole version published last, or None if none was."""
+    return next(iter(published_parts(spark, root)), None)
 
 
 def read_published(spark: SparkSession, root: str) -> Warehouse:
-    version = current_version(spark, root)
-    if version is None:
+    parts = published_parts(spark, root)
+    if not parts:
         raise FileNotFoundError(f"no published warehouse under {root}")
-    return read_version(spark, version)
+    return union(*(read_version(spark, part) for part in parts))
 
 
-def write_audited(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
-    """Write a new version, audit it, and publish it only when every rule holds."""
+def write_audited(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                  onto: Warehouse | None = None, known: dict[str, int] | None = None) -> str:
+    """Write a new version, audit it, and publish it only when every rule holds.
+
+    With ``onto``, the published warehouse, the tables hold only new rows and
+    are audited together with it. ``known`` are violations it had before.
+    """
     version = write_version(tables, root)
-    violations = audit_version(spark, version)
-    broken = {rule: n for rule, n in violations.items() if n}
+    written = read_version(spark, version)
+    found = violations(union(onto, written) if onto else written)
+    broken = {rule: n for rule, n in found.items() if n > (known or {}).get(rule, 0)}
     if broken:
         raise AuditFailed(f"warehouse version {version} not published: {broken}")
-    publish(spark, root, version)
+    publish(spark, root, version, joins=onto is not None)
     return version

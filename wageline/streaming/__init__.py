@@ -1,7 +1,7 @@
 """Structured Streaming jobs: running department totals, incremental cleaning, page ingest.
 
-Each job writes through ``foreachBatch`` into a folder keyed by batch id and
-keeps its progress in a checkpoint folder, so a stopped job restarts where it
-left off: a batch that was in flight is replayed with the same id and
-overwrites its own output, so nothing is lost or written twice.
+Each job keeps its progress in a checkpoint folder, so a stopped job restarts
+where it left off. Cleaned rows and pages go through the file sink, whose
+micro-batches count as a whole or not at all; the department totals are
+rewritten whole after every micro-batch.
 """
