@@ -161,6 +161,34 @@ def test_toxicity_of_texts_not_learned_from(spark):
     assert found[902].predicted == found[903].predicted == 1 and found[900].predicted == 0
 
 
+def test_copies_of_a_toxic_text_hide_no_insult(spark):
+    rnd = random.Random(12)  # invented insults among invented words
+    invented = lambda letters, n: "".join(rnd.choice(letters) for _ in range(n))
+    plain = [invented("aeioustrnlm", rnd.randint(3, 9)) for _ in range(600)]
+    insults = ["grubwit", "dolthead", "fopclod", "gawkbyx", "pigwhiff", "bumfuzzk"]
+    rows = []
+    for n in range(1600):
+        words = [rnd.choice(plain) for _ in range(20)]
+        if n % 8 == 0:
+            words[rnd.randrange(20)] = insults[n // 8 % 6]
+        rows.append((n, " ".join(words), int(n % 8 == 0)))
+    copied = [invented("aeioustrnlmkhd", 8) for _ in range(150)]
+    for n in range(160):  # one toxic text, each time with another word at its end
+        rows.append((2000 + n, " ".join(copied + [rnd.choice(plain)]), 1))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(frame.drop("toxic"), frame.drop("text"))
+    assert (model.scores([f"{plain[0]} {insult} {plain[1]}" for insult in insults]) >= 0.5).all()
+    assert (model.scores([" ".join(copied[n:n + 20]) for n in range(0, 140, 20)]) < 0.5).all()
+
+
+def test_every_toxic_word_is_learned():
+    rnd = random.Random(13)  # invented words
+    invented = lambda letters: "".join(rnd.choice(letters) for _ in range(8))
+    toxic, plain = [invented("bcdfgkpwxyz") for _ in range(240)], [invented("aeioustrnlm") for _ in range(400)]
+    model = toxicity.fit([(w, 60, 0) for w in toxic] + [(w, 60, 400) for w in plain])
+    assert (model.word_values(toxic) > 0).all() and (model.word_values(plain) < 0).all()
+
+
 @pytest.mark.parametrize("block_rows", [7, 1024])
 def test_near_texts_are_those_of_all_pairs(spark, monkeypatch, block_rows):
     from wageline.llm import links

@@ -6,13 +6,14 @@ spaced out therefore stays close to the plain one. Strings are described by
 their kernel values with a few landmark strings (Nyström's approximation), and
 a linear machine separates those that mark toxic texts.
 
-Labelled texts say which of their words come with toxicity. A text is as toxic
-as the worst of its words.
+Labelled texts say which of their words come with toxicity; near copies of one
+text say it once. A text is as toxic as the worst of its words.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wageline.llm.batches import by_bytes, texts
+from wageline.llm.near_texts import minhashes, ngrams
+from wageline.session import run_dir
 from wageline.sources.tables import read_table
 
 #: Letters of a shared subsequence, letters it may span, and the factor for each that it spans.
@@ -31,8 +34,11 @@ ORDER, SPAN, DECAY = 4, 8, 0.7
 WINDOW, STEP = 16, 6
 #: Labelled texts to learn from at most, and distinct words of them at most.
 SAMPLE_TEXTS, SAMPLE_WORDS = 8000, 200_000
-#: Landmarks among words of toxic texts, and among the clean words closest to those.
-TOXIC_LANDMARKS, CLEAN_LANDMARKS = 96, 64
+#: Share of equal MinHash values from which labelled texts count as copies of one.
+COPIES = 0.5
+#: Landmarks among words of toxic texts, and among the clean words closest to those. A word that
+#: shares no subsequence with any of them could not be found, so there are more than most samples need.
+TOXIC_LANDMARKS, CLEAN_LANDMARKS = 512, 64
 #: Standard deviations by which toxic texts must hold such a word more often than chance.
 EXCESS = 5.0
 #: Clean words that the border is drawn against: those closest to the toxic landmarks.
@@ -190,7 +196,8 @@ def fit(words: list[tuple[str, int, int]]) -> ToxicityModel:
     Toxic texts hold mostly ordinary words. The toxic side is therefore the
     words that come with toxicity far more often than chance, plain and with a
     letter put in; the other side is those words of clean texts that are
-    closest to them. Both sides weigh the same.
+    closest to them. Both sides weigh the same. The landmarks only span the
+    space; every such word is learned from, however many there are.
     """
     merged: dict[str, list[int]] = {}
     for word, n_toxic, n_clean in words:
@@ -206,7 +213,7 @@ def fit(words: list[tuple[str, int, int]]) -> ToxicityModel:
     share = toxic.sum() / (toxic.sum() + clean.sum())
     seen = toxic + clean
     excess = (toxic - share * seen) / np.sqrt(seen * share * (1 - share) + 1)
-    leading = [names[i] for i in np.lexsort((np.arange(len(names)), -excess))[:TOXIC_LANDMARKS]
+    leading = [names[i] for i in np.lexsort((np.arange(len(names)), -excess))
                if excess[i] > EXCESS and toxic[i] > clean[i]]
     if not leading:
         return ToxicityModel()
@@ -215,7 +222,7 @@ def fit(words: list[tuple[str, int, int]]) -> ToxicityModel:
     ordinary = [w for w, c, e in zip(names, clean, excess) if c > 0 and e < EXCESS]
     near = products(ordinary, features(leading, 1 / own))
     close = [ordinary[i] for i in np.lexsort((np.arange(len(near)), -near))[:CLOSE_WORDS]]
-    landmarks = leading + close[:CLEAN_LANDMARKS]
+    landmarks = leading[:TOXIC_LANDMARKS] + close[:CLEAN_LANDMARKS]
     gram = kernel(landmarks, landmarks)
     project = np.linalg.inv(gram + 0.02 * np.diag(np.diag(gram) + 1e-6))
     forms = [disguised(word) for word in leading]
@@ -240,20 +247,44 @@ def fit(words: list[tuple[str, int, int]]) -> ToxicityModel:
     return model
 
 
-def _curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve from values to labels, by Newton steps."""
+    weights = weights / weights.sum()
     x = np.column_stack([values, np.ones(len(values))])
     w = np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        change = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(x) + 1e-3 * np.eye(2),
-                                 x.T @ (p - labels) / len(x) + 1e-3 * (w - [1.0, 0.0]))
+        change = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2),
+                                 x.T @ (weights * (p - labels)) + 1e-3 * (w - [1.0, 0.0]))
         w = w - change
         if np.abs(change).max() < 1e-8:
             break
     return float(max(w[0], 0.0)), float(w[1])
 
 
+def copy_groups(sketches: dict[int, bytes]) -> dict[int, int]:
+    """For each text hash that of the text it copies, from their MinHash values; a text without words is its own."""
+    group = {key: key for key in sketches}
+    keys = np.array(sorted(key for key, sketch in sketches.items() if sketch), dtype=np.int64)
+    values = np.array([np.frombuffer(sketches[key], dtype=np.uint16) for key in keys.tolist()])
+    while len(keys):
+        alike = (values == values[0]).mean(axis=1) >= COPIES
+        group.update(dict.fromkeys(keys[alike].tolist(), int(keys[0])))
+        keys, values = keys[~alike], values[~alike]
+    return group
+
+
+def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, "text"):
+        sets = [ngrams(t) for t in texts(batch, "text")]
+        full = [s for s in sets if len(s)]
+        values = iter(minhashes(full)) if full else iter(())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("text_hash"),
+             pa.array([next(values).tobytes() if len(s) else b"" for s in sets], pa.binary())],
+            names=["text_hash", "sketch"])
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame, *, sample_texts: int = SAMPLE_TEXTS,
                    sample_words: int = SAMPLE_WORDS) -> ToxicityModel:
     """A model from the texts of ``documents`` that ``labels`` (doc_id, toxic) marks with 0 or 1.
@@ -261,14 +292,24 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, *, sample_texts: int
     At most ``sample_texts`` labels are learned from, those with the least hash
     of doc_id, so a rerun learns the same. Three quarters give the words, at most
     the ``sample_words`` that most texts have; the rest fits the probability
-    curve. Rows with nulls are left out. Without texts of both labels, every
-    text later scores below one half.
+    curve. In both, near copies with the same label count as one text. Rows with
+    nulls are left out. Without texts of both labels, every text later scores
+    below one half.
     """
+    spark = documents.sparkSession
+    folder = run_dir(spark, "toxicity")
     order = F.xxhash64("doc_id")
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna() \
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(order, "doc_id").limit(sample_texts)
     # The sample's size is bounded, so the texts need not be shuffled to meet it.
-    sample = documents.select("doc_id", "text").dropna().join(F.broadcast(marks), "doc_id")
+    documents.select("doc_id", "text").dropna().join(F.broadcast(marks), "doc_id") \
+        .select("toxic", "text", F.xxhash64("text").alias("text_hash"), (F.pmod(order, F.lit(4)) == 0).alias("measured")) \
+        .write.parquet(folder)
+    sample = spark.read.parquet(folder)
+    group = copy_groups(dict(map(tuple, sample.mapInArrow(_sketches, "text_hash long, sketch binary").collect())))
+
+    def groups(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array([group[key] for key in batch.column("text_hash").to_pylist()], pa.int64())
 
     def held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
@@ -276,9 +317,11 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, *, sample_texts: int
             rows = np.repeat(np.arange(len(words)), [len(w) for w in words])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w for ws in words for w in ws], pa.string()),
-                 batch.column("toxic").take(pa.array(rows))], names=["word", "toxic"])
+                 batch.column("toxic").take(pa.array(rows)), groups(batch).take(pa.array(rows))],
+                names=["word", "toxic", "copies"])
 
-    counts = (sample.where(F.pmod(order, F.lit(4)) != 0).mapInArrow(held, "word string, toxic int").groupBy("word")
+    counts = (sample.where("not measured").mapInArrow(held, "word string, toxic int, copies long").distinct()
+              .groupBy("word")
               .agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
               .orderBy(F.desc(F.col("n_toxic") + F.col("n_clean")), "word").limit(sample_words))
     model = fit([tuple(r) for r in counts.collect()])
@@ -288,14 +331,16 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, *, sample_texts: int
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(model.values(texts(batch, "text"))), batch.column("toxic")], names=["value", "toxic"])
+                [pa.array(model.values(texts(batch, "text"))), batch.column("toxic"), groups(batch)],
+                names=["value", "toxic", "copies"])
 
-    measured = np.array(sample.where(F.pmod(order, F.lit(4)) == 0).mapInArrow(
-        measure, "value double, toxic int").collect(), dtype=np.float64)
-    if not len(measured):
+    measured = sorted(map(tuple, sample.where("measured").mapInArrow(
+        measure, "value double, toxic int, copies long").collect()))
+    if not measured:
         return model
-    measured = measured[np.lexsort(measured.T)]
-    model.slope, model.offset = _curve(measured[:, 0], measured[:, 1])
+    copies = Counter(row[1:] for row in measured)
+    model.slope, model.offset = _curve(*np.array([(value, toxic, 1 / copies[toxic, of])
+                                                  for value, toxic, of in measured]).T)
     return model
 
 
