@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wageline.llm import chat, main_text, mixing, near_vectors, warc
 
@@ -57,6 +58,19 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(frame.limit(0)).count() == 0
 
 
+def test_small_sources_of_a_long_mix_meet_their_targets(spark):
+    sizes = {"a": 4 * 10 ** 8, "b": 2000, "c": 1, "d": 45_000, "e": 10 ** 8, "f": 6001, "g": 0}
+    frame = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    sources = mixing.source_targets(frame).localCheckpoint()
+    plan = mixing.schedule(spark, sources, sources.first().slots).groupBy("place").agg(
+        F.sum("words").alias("words"), F.max("words").alias("longest"), F.min("slot").alias("first"), F.max("slot").alias("last"))
+    found = {r.place: r for r in plan.collect()}
+    for r in sources.collect():
+        assert (found[r.place].words if r.place in found else 0) == int(r.target)
+    assert max(r.longest for r in found.values()) < 2 * mixing.SLOT_WORDS
+    assert all(found[n].first < 10 and found[n].last > sources.first().slots - 10 for n in (1, 5))
+
+
 def test_reply_trees_give_their_best_paths(spark):
     # 1 - 2 - 4 - 6 and 1 - 3 - 5; 8 and 9 answer each other, 10 answers 9; tree 7 has an unknown parent.
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "low", 1.0), (1, 3, 1, "assistant", "high", 5.0),

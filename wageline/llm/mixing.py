@@ -1,28 +1,31 @@
 """A mix of sources in given shares, spread evenly over its whole length.
 
-Every source's documents are shuffled and cut into blocks of equally many
-words. The mix has as many slots. Multiples of the golden ratio, taken modulo
-one, fall into the sources' shares so evenly that every stretch of slots holds
-each source close to its share; a source's n-th slot takes its n-th block,
-starting over after the last.
+The mix has slots of about equally many words, the more the longer it is.
+Multiples of the golden ratio, taken modulo one, fall into the sources' shares
+so evenly that every stretch of slots holds each source close to its share.
+Every source's documents are shuffled and cut into equal blocks, as long as its
+slots need to hold its target together; a source's n-th slot takes its n-th
+block, starting over after the last.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wageline.session import run_dir
 from wageline.sources.tables import read_table
 
-#: Slots of a mix; a block has as many words as this needs.
-SLOTS = 1 << 18
+#: Words that a slot of the mix holds, about; a source with few words has shorter ones.
+SLOT_WORDS = 1000
 #: Times that a source may be repeated at most.
 MAX_REPEATS = 3
 #: Weights by place of the source, repeating.
 WEIGHTS = (1, 2, 3)
 
-_GOLDEN = 0.6180339887498949
+_GOLDEN = Decimal("0.61803398874989484820")  # exact, as a float's error would outgrow the gaps of a long mix
 _CELLS = 1024  # parts of the unit interval in which points and shares meet
 _PARTS = 12  # bits: parts in which running sums are taken, so that no source meets in one task
 
@@ -32,13 +35,14 @@ def count_words(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def source_targets(sizes: DataFrame) -> DataFrame:
-    """Place, size, target and share of every source, from rows of source and size.
+def source_targets(sizes: DataFrame, slot_words: int = SLOT_WORDS) -> DataFrame:
+    """Place, size, target and share of the slots of every source, from rows of source and size.
 
     Sources in code point order, null last, get the weights in turn. A target
     stops at ``MAX_REPEATS`` times the source's size; what is left over goes to
-    the others by weight until none is above. One row per source, so the
-    windows over all of them see a catalogue, not the documents.
+    the others by weight until none is above. ``slots`` is the length of the
+    whole mix. One row per source, so the windows over all of them see a
+    catalogue, not the documents.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     everything = Window.partitionBy()
@@ -53,10 +57,15 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         / (F.sum("weight").over(everything) - taken("weight"))
     filled = placed.withColumn("level", level) \
         .withColumn("target", F.least("most", F.max("level").over(everything) * F.col("weight")))
-    upto = F.sum("target").over(Window.orderBy("place"))
-    total = F.nullif(F.sum("target").over(everything), F.lit(0.0))
-    return filled.select("source", "place", "source_size", "target",
-                         ((upto - F.col("target")) / total).alias("low"), (upto / total).alias("high"))
+    # The points of n slots leave no gap of 2 / n, so a share of 2k slots gets k at least: one for each repeat.
+    repeats = F.ceil(F.col("target") / F.nullif("source_size", F.lit(0)))
+    asked = filled.withColumn("asked", F.when(F.col("target") >= 1, F.greatest(
+        F.ceil(F.col("target") / slot_words), 2 * repeats)).otherwise(0))
+    upto = F.sum("asked").over(Window.orderBy("place"))
+    slots = F.sum("asked").over(everything)
+    total = F.nullif(slots, F.lit(0))
+    return asked.select("source", "place", "source_size", "target", slots.alias("slots"),
+                        ((upto - F.col("asked")) / total).alias("low"), (upto / total).alias("high"))
 
 
 def _before(rows: DataFrame, part: str, amount: Column) -> DataFrame:
@@ -66,30 +75,35 @@ def _before(rows: DataFrame, part: str, amount: Column) -> DataFrame:
         .select("place", part, F.coalesce(F.sum("amount").over(earlier), F.lit(0)).alias("before"))
 
 
-def schedule(spark: SparkSession, sources: DataFrame, block: int, slots: int) -> DataFrame:
-    """One row per slot: slot, place, block_no and words, the part of the block that it takes.
+def schedule(spark: SparkSession, sources: DataFrame, slots: int) -> DataFrame:
+    """One row per slot: slot, place, block (its length), block_no and words, the part of the block that it takes.
 
-    A source's last slot takes only what its target leaves.
+    The slots of a source hold its whole target: the last takes only what is
+    left, and slots after that are left out.
     """
-    point = F.pmod((F.col("slot") + 0.5) * _GOLDEN, F.lit(1.0))
+    point = ((F.col("slot") + 1).cast("decimal(17,0)") * F.lit(_GOLDEN) % 1).cast("double")
     points = spark.range(slots).select(F.col("id").alias("slot")).withColumn("point", point) \
         .withColumn("cell", F.floor(F.col("point") * _CELLS)) \
         .withColumn("part", F.shiftright("slot", _PARTS))
     cells = F.sequence(F.floor(F.col("low") * _CELLS), F.least(F.floor(F.col("high") * _CELLS), F.lit(_CELLS - 1)))
-    shares = sources.where("target > 0").withColumn("cell", F.explode(cells))
+    shares = sources.where("low < high").withColumn("cell", F.explode(cells))
     held = points.join(shares, "cell").where("point >= low and point < high")
     rank = F.row_number().over(Window.partitionBy("place", "part").orderBy("slot")) - 1
     numbered = held.withColumn("rank", rank).join(_before(held, "part", F.lit(1)), ["place", "part"]) \
         .withColumn("rank", F.col("rank") + F.col("before"))
-    blocks = F.ceil(F.col("source_size") / block)
-    start = F.col("block_no") * block
+    # As many blocks as the slots can take often enough to reach the target.
+    lengths = held.groupBy("place", "source_size", "target").agg(F.count(F.lit(1)).cast("decimal(19,0)").alias("n")) \
+        .withColumn("n_blocks", F.expr("n * cast(source_size as decimal(19,0)) div cast(floor(target) as decimal(19,0))")) \
+        .select("place", F.expr("(source_size + n_blocks - 1) div n_blocks").alias("block"))
+    start = F.col("block_no") * F.col("block")
     done = F.expr("rank div n_blocks") * F.col("source_size") + start
-    words = F.least(F.lit(block), F.col("source_size") - start, F.floor("target") - done)
-    return numbered.withColumn("n_blocks", blocks).withColumn("block_no", F.expr("rank % n_blocks")) \
-        .select("slot", "place", "block_no", words.cast("long").alias("words")).where("words > 0")
+    words = F.least("block", F.col("source_size") - start, F.floor("target") - done)
+    return numbered.join(lengths, "place").withColumn("n_blocks", F.ceil(F.col("source_size") / F.col("block"))) \
+        .withColumn("block_no", F.expr("rank % n_blocks")) \
+        .select("slot", "place", "block", "block_no", words.cast("long").alias("words")).where("words > 0")
 
 
-def mix_sources(documents: DataFrame, *, slots: int = SLOTS) -> DataFrame:
+def mix_sources(documents: DataFrame, *, slot_words: int = SLOT_WORDS) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken.
 
     ``taken`` are the words that the mix takes from the document, counting
@@ -103,14 +117,18 @@ def mix_sources(documents: DataFrame, *, slots: int = SLOTS) -> DataFrame:
                      F.xxhash64("doc_id", F.lit("mix")).alias("order"),
                      F.monotonically_increasing_id().alias("row")).write.parquet(f"{folder}/sizes")
     sizes = spark.read.parquet(f"{folder}/sizes")
-    source_targets(sizes).coalesce(1).write.parquet(f"{folder}/sources")
+    source_targets(sizes, slot_words).coalesce(1).write.parquet(f"{folder}/sources")
     sources = spark.read.parquet(f"{folder}/sources")
-    total = sources.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-total // slots))
-    plan = schedule(spark, sources, block, -(-total // block)) \
-        .groupBy("place", "block_no", "words").agg(F.count(F.lit(1)).alias("times"))
-
-    named = sources.select(F.col("source").alias("_source"), "place", "source_size", "target")
+    slots = sources.agg(F.max("slots")).first()[0] or 0
+    schedule(spark, sources, slots).groupBy("place", "block", "block_no", "words") \
+        .agg(F.count(F.lit(1)).alias("times")).write.parquet(f"{folder}/plan")
+    plan = spark.read.parquet(f"{folder}/plan")
+
+    # A source without slots is one block that no slot takes.
+    lengths = plan.groupBy("place").agg(F.max("block").alias("block"))
+    named = sources.join(lengths, "place", "left").select(
+        F.col("source").alias("_source"), "place", "source_size", "target",
+        F.coalesce("block", F.greatest("source_size", F.lit(1))).alias("block"))
     rows = sizes.join(named, F.col("source").eqNullSafe(F.col("_source"))) \
         .withColumn("part", F.shiftright("order", 64 - _PARTS))
     within = Window.partitionBy("place", "part").orderBy("order", "size", "row") \
@@ -118,13 +136,12 @@ def mix_sources(documents: DataFrame, *, slots: int = SLOTS) -> DataFrame:
     laid = rows.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0))) \
         .join(_before(rows, "part", F.col("size")), ["place", "part"]) \
         .withColumn("start", F.col("start") + F.col("before"))
-    touched = F.when(F.col("size") > 0, F.sequence(F.expr(f"start div {block}"),
-                                                   F.expr(f"(start + size - 1) div {block}")))
+    touched = F.when(F.col("size") > 0, F.sequence(F.expr("start div block"), F.expr("(start + size - 1) div block")))
     pieces = laid.withColumn("block_no", F.explode_outer(touched)) \
-        .withColumn("begin", F.greatest(F.col("start") - F.col("block_no") * block, F.lit(0))) \
-        .withColumn("end", F.least(F.col("start") + F.col("size") - F.col("block_no") * block, F.lit(block)))
+        .withColumn("begin", F.greatest(F.col("start") - F.col("block_no") * F.col("block"), F.lit(0))) \
+        .withColumn("end", F.least(F.col("start") + F.col("size") - F.col("block_no") * F.col("block"), F.col("block")))
     part = F.greatest(F.least("end", "words") - F.col("begin"), F.lit(0)) * F.col("times")
-    return pieces.join(plan, ["place", "block_no"], "left") \
+    return pieces.join(plan.drop("block"), ["place", "block_no"], "left") \
         .groupBy("row", "doc_id", "size", "source_size", "target") \
         .agg(F.coalesce(F.sum(part), F.lit(0)).alias("taken")).drop("row")
 
