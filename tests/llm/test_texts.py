@@ -110,6 +110,11 @@ def test_language_of_texts_not_learned_from(spark):
     assert found[900].lang_pred == found[901].lang_pred == "und" and found[900].score == 0
     kept = {r.doc_id for r in language.in_known_language(frame(spark, rows + odd), model).collect()}
     assert kept == {r[0] for r in rows} | {903}
+    # Made-up words of known pairs of letters, in no language; and a text mostly in one.
+    junk = " ".join("".join(rnd.choice(["th", "he", "nd", "wi", "in", "ot", "er"]) for _ in range(4)) for _ in range(30))
+    mixed = " ".join(["the thing with other and of"] * 20 + [junk[:200]])
+    assert model.classify([junk])[2][0] > language.MIN_PHRASE_CHARS
+    assert [r.doc_id for r in language.in_known_language(frame(spark, [(1, junk, "en"), (2, mixed, "en")]), model).collect()] == [2]
 
 
 def test_token_counts_are_the_librarys(spark):

@@ -33,6 +33,10 @@ SAMPLE_CHARS = 300
 ROW_CHARS = 1024
 #: A text that even its closest language matches in shorter phrases is in none of them.
 MIN_PHRASE_CHARS = 1.5
+#: So is one below this part of what nearly all labelled texts reach; a text half in another language stays above.
+PHRASE_SHARE = 0.5
+#: Phrases that a text may have beyond that, so that a few odd words decide nothing.
+SPARE_PHRASES = 4
 
 _GAP, _OTHER = 1, 2  # symbols: no letter; a letter that no labelled text has
 
@@ -85,6 +89,14 @@ class LanguageModel:
     """Labelled text by language; automata are built where they are used."""
 
     samples: tuple[tuple[str, str], ...]  # language and its text, by code point
+    held_out: tuple[str, ...] = ()  # labelled texts that are not in the samples
+
+    def least_phrase_chars(self) -> float:
+        """The mean phrase length below which a text is in none of the languages."""
+        # A model of its own, as this one goes to the executors without automata.
+        reached = LanguageModel(self.samples).classify(list(self.held_out))[2]
+        reached = reached[reached > 0]
+        return max(MIN_PHRASE_CHARS, PHRASE_SHARE * float(np.quantile(reached, 0.01))) if len(reached) else MIN_PHRASE_CHARS
 
     @cached_property
     def symbols(self) -> np.ndarray:
@@ -175,22 +187,26 @@ def learn_languages(labelled: DataFrame, *, documents: int = SAMPLE_DOCUMENTS,
     """A model from rows of doc_id, text and lang.
 
     Of each language, at most ``documents`` rows give at most ``chars``
-    characters each. Which ones depends on a hash of doc_id only, so a rerun
+    characters each, and as many others are held out to tell how well known
+    languages match. Which ones depends on a hash of doc_id only, so a rerun
     learns the same. Rows with a null in any of the three columns are left out.
     """
     order = F.xxhash64("doc_id")
     known = labelled.select("doc_id", "text", "lang").dropna()
-    # The first row of each of so many hash groups: no language meets in one task.
+    # The first row of each of so many hash groups, the last held out: no language meets in one task.
     firsts = (known.groupBy("lang", F.pmod(order, F.lit(documents)).alias("part"))
-              .agg(F.min(order).alias("first")).select("lang", "first"))
+              .agg(F.min(order).alias("least"), F.max(order).alias("most"))
+              .select("lang", "least", F.explode(F.array_distinct(F.array("least", "most"))).alias("first"))
+              .select("lang", "first", (F.col("first") == F.col("least")).alias("learned")))
     start = F.pmod(order, F.greatest(F.lit(1), F.length("text") - chars)).cast("int") + 1
     parts = known.select("lang", order.alias("first"), F.substring("text", start, F.lit(chars)).alias("text"))
-    # At most ``documents`` rows of two short values per language.
-    picked = parts.join(F.broadcast(firsts), ["lang", "first"], "left_semi").distinct().collect()
+    # At most twice ``documents`` rows of a few short values per language.
+    picked = parts.join(F.broadcast(firsts), ["lang", "first"]).distinct().collect()
     by_language: dict[str, list] = {}
-    for row in sorted(picked):
+    for row in sorted(r for r in picked if r["learned"]):
         by_language.setdefault(row["lang"], []).append(row["text"])
-    return LanguageModel(tuple((lang, " ".join(parts)) for lang, parts in sorted(by_language.items())))
+    return LanguageModel(tuple((lang, " ".join(parts)) for lang, parts in sorted(by_language.items())),
+                         tuple(sorted(r["text"] for r in picked if not r["learned"])))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -216,18 +232,26 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_language(documents: DataFrame, model: LanguageModel,
-                      min_phrase_chars: float = MIN_PHRASE_CHARS) -> DataFrame:
+                      min_phrase_chars: float | None = None) -> DataFrame:
     """The documents whose text is in one of the model's languages, all columns kept.
 
     Texts without letters go, and so do those that even the closest language
-    matches only in phrases shorter than ``min_phrase_chars`` on average.
+    matches only in phrases shorter than ``min_phrase_chars`` on average, by
+    default half of what the model's held-out texts reach. Short texts need only
+    ``MIN_PHRASE_CHARS``, as a few words say little.
     """
     schema = documents.schema
+    least = model.least_phrase_chars() if min_phrase_chars is None else min_phrase_chars
+
+    def fits(text: str, chars: float) -> bool:
+        spare = (len(text) + 2) * (1 / chars - 1 / least) <= SPARE_PHRASES if chars else False
+        return chars >= least or (chars >= MIN_PHRASE_CHARS and spare)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
-            names, _, phrase_chars = model.classify(texts(batch, "text"))
-            keep = [n != UNKNOWN and c >= min_phrase_chars for n, c in zip(names, phrase_chars)]
+            held = texts(batch, "text")
+            names, _, phrase_chars = model.classify(held)
+            keep = [n != UNKNOWN and fits(t, c) for t, n, c in zip(held, names, phrase_chars.tolist())]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return documents.mapInArrow(run, schema)
