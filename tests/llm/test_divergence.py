@@ -6,8 +6,8 @@ import duckdb
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows
-from tests.conftest import data_dir
+from compare import assert_same_rows
+from conftest import data_dir
 from wageline.llm import divergence
 
 
