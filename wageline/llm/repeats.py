@@ -168,8 +168,10 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def found() -> pa.RecordBatch:
         digests, copies, texts = zip(*held)
         piece, start, end = repeated_windows(list(texts), np.array(copies))
-        return pa.RecordBatch.from_arrays([pa.array([digests[p] for p in piece], pa.binary()), pa.array(start), pa.array(end)],
-                                          names=["digest", "from", "to"])
+        ends = np.searchsorted(piece, np.arange(len(digests) + 1))
+        runs = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], names=["from", "to"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)], names=["digest", "runs"])
 
     for batch in batches:
         for anchor, *piece in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "copies", "bytes"))):
@@ -236,9 +238,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     # Windows recur only where an anchor does. If all its pieces are equal, all their windows do.
-    anchors = pieces.groupBy("anchor").agg(
-        F.sum("copies").alias("n"), (F.max("again") | (F.min("digest") != F.max("digest"))).alias("mixed")).where("n > 1 or mixed")
-    pieces.join(anchors.drop("n"), "anchor").write.parquet(f"{folder}/recurring")
+    (pieces.groupBy("anchor")
+     .agg(F.sum("copies").alias("n"), (F.max("again") | (F.min("digest") != F.max("digest"))).alias("mixed"))
+     .where("n > 1 or mixed").drop("n").write.parquet(f"{folder}/anchors"))
+    # Both sides come from files, so that Spark can split an anchor that many texts share.
+    pieces.join(spark.read.parquet(f"{folder}/anchors"), "anchor").write.parquet(f"{folder}/recurring")
     recurring = spark.read.parquet(f"{folder}/recurring")
 
     (recurring.where("mixed").groupBy("anchor", "digest")
@@ -253,7 +257,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
      .write.parquet(f"{folder}/fetched"))
     fetched = spark.read.parquet(f"{folder}/fetched")
 
-    spans = "digest binary, from long, to long"
+    spans = "digest binary, runs array<struct<from long, to long>>"
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (fetched.where("not crowded").repartition(tasks, "anchor").sortWithinPartitions("anchor")
      .mapInArrow(_search, spans).write.parquet(f"{folder}/found"))
@@ -262,15 +266,20 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     prefixes = fetched.where("crowded").repartition(tasks).mapInArrow(
         _prefixes, "digest binary, from long, copies long, prefix binary")
     often = prefixes.groupBy("prefix").agg(F.sum("copies").alias("n")).where("n > 1").select("prefix")
-    (prefixes.join(often, "prefix").select("digest", "from", (F.col("from") + 1).alias("to"))
+    starts = F.sort_array(F.collect_set("from"))
+    after = F.transform("starts", lambda at: at + 1)
+    runs = F.arrays_zip(F.array_except("starts", after).alias("from"), F.array_except(after, "starts").alias("to"))
+    (prefixes.join(often, "prefix").groupBy("digest").agg(starts.alias("starts")).select("digest", runs.alias("runs"))
      .write.mode("append").parquet(f"{folder}/found"))
-    found = spark.read.schema(spans).parquet(f"{folder}/found")
+    found = spark.read.schema(spans).parquet(f"{folder}/found").where(F.size("runs") > 0)
 
-    whole = recurring.where("not mixed").select("text", F.col("start").alias("from"), (F.col("start") + F.col("windows")).alias("to"))
-    part = recurring.where("mixed").join(found, "digest").select(
-        "text", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
+    whole = recurring.where("not mixed").select("text", "start", F.array(
+        F.struct(F.lit(0).cast("long").alias("from"), F.col("windows").alias("to"))).alias("runs"))
+    part = recurring.where("mixed").join(found, "digest").select("text", "start", "runs")
+    moved = F.transform("runs", lambda run: F.struct((F.col("start") + run["from"]).alias("from"), (F.col("start") + run["to"]).alias("to")))
+    length = F.aggregate("runs", F.lit(0).cast("long"), lambda total, run: total + run["to"] - run["from"])
     (whole.unionByName(part).groupBy("text")
-     .agg(F.sum(F.col("to") - F.col("from")).alias("windows"), F.collect_list(F.struct("from", "to")).alias("spans"))
+     .agg(F.sum(length).alias("windows"), F.flatten(F.collect_list(moved)).alias("spans"))
      .write.parquet(f"{folder}/spans"))
     spanned = spark.read.parquet(f"{folder}/spans")
     marked = names.join(spanned.select("text", "windows"), "text", "left")
