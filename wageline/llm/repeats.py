@@ -74,12 +74,20 @@ def pieces_of(text: bytes) -> Iterator[tuple[int, bytes, int, int, bool]]:
 def suffix_array(text: bytes, depth: int = WINDOW) -> np.ndarray:
     """The positions of a text, sorted by at least the first ``depth`` bytes from there on."""
     letters = np.frombuffer(text, dtype=np.uint8)
+    plain = text.decode("latin-1")  # one character per byte: sorts alike and faster
     # Smaller than the successor: a smaller letter, or the same and the successor is so itself.
     steps = np.diff(letters.astype(np.int16), append=-1)
     differs = np.where(steps != 0, np.arange(len(steps)), len(steps))
     rises = steps[np.minimum.accumulate(differs[::-1])[::-1]] > 0
+    # Sorted by eight bytes at once; where these are the same, by all.
     direct = np.flatnonzero(rises)
-    direct = direct[np.argsort(letters[direct], kind="stable")]
+    words = np.ndarray(len(text), dtype=">u8", buffer=text + bytes(8), strides=(1,))[direct].astype(np.uint64)
+    by_word = np.argsort(words, kind="stable")
+    direct, words = direct[by_word], words[by_word]
+    cuts = np.flatnonzero(np.diff(words, prepend=~words[:1], append=~words[-1:]))
+    ties = np.flatnonzero(np.diff(cuts) > 1)
+    for at, end in zip(cuts[ties].tolist(), cuts[ties + 1].tolist()):
+        direct[at:end] = sorted(direct[at:end].tolist(), key=lambda i: plain[i:i + depth])
     ends = np.searchsorted(letters[direct], np.arange(257))
 
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -104,10 +112,7 @@ def suffix_array(text: bytes, depth: int = WINDOW) -> np.ndarray:
             waiting = np.concatenate(bucket)
             bucket.clear()
             induce(waiting)
-        smaller = direct[ends[letter]:ends[letter + 1]].tolist()
-        if smaller:
-            smaller.sort(key=lambda at: text[at:at + depth])
-            induce(np.array(smaller))
+        induce(direct[ends[letter]:ends[letter + 1]])
     return np.concatenate(order)
 
 
