@@ -2,12 +2,14 @@
 
 import gzip
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from wageline.llm import chat, main_text, mixing, near_vectors, warc
+from wageline.llm import chat, links, main_text, mixing, near_vectors, warc
 
 
 def test_near_vectors_are_those_of_all_pairs(spark):
@@ -152,3 +154,23 @@ def test_damaged_archives_lose_only_what_is_damaged():
             others = [f"<urn:page:{n}>" for n in range(4) if n not in (hit, hit + 1)]
             assert [i for i in ids if i in others] == others
             assert sum(r.length for r in found) == len(data) - len(data[at:at + 3])
+
+
+def test_links_of_one_large_group_stay_within_bounds():
+    # One unit of rows that are all alike: four million links, but no task may hold them all.
+    n = 3000
+    table = pa.table({"_unit": np.zeros(n, np.int64), "_block": np.zeros(n, np.int32), "_across": np.zeros(n, np.int32),
+                      "id": np.arange(n) + 7, "weight": np.ones(n, np.int64)})
+    tracemalloc.start()
+    found = links._links(table, lambda _, i, j: np.ones(len(i), dtype=bool))
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
+    assert set(found["n_links"].to_pylist()) == {n - 1} and set(found["other"].to_pylist()) == {7}
+
+
+def test_steps_are_bounded_by_bytes():
+    sizes = np.full(900, links.STEP_BYTES // 30)
+    batch = pa.record_batch({"_unit": np.arange(900) // 10, "_size": sizes})
+    steps = list(links._whole_units([batch.slice(0, 455), batch.slice(455)]))
+    assert sum(s.num_rows for s in steps) == 900 and max(s.num_rows for s in steps) <= 40
+    assert all(len(set(a["_unit"].to_pylist()) & set(b["_unit"].to_pylist())) == 0 for a, b in zip(steps, steps[1:]))

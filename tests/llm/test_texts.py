@@ -197,7 +197,7 @@ def test_every_toxic_word_is_learned():
 @pytest.mark.parametrize("block_rows", [7, 1024])
 def test_near_texts_are_those_of_all_pairs(spark, monkeypatch, block_rows):
     from wageline.llm import links
-    monkeypatch.setattr(links.link_in_buckets, "__kwdefaults__", {"block_rows": block_rows})
+    monkeypatch.setattr(links, "BLOCK_ROWS", block_rows)
     rnd = random.Random(3)
     words = [f"w{i}" for i in range(40)]
     bases = [[rnd.choice(words) for _ in range(rnd.choice([3, 30, 60, 200]))] for _ in range(12)]

@@ -1,7 +1,8 @@
 """Links between rows that meet in buckets, and the groups those links join.
 
 A bucket may hold any share of all rows. Its rows are dealt into blocks, and
-every pair of blocks is one unit of work, so no task sees a whole bucket. A unit
+every pair of blocks is one unit of work, so no task sees a whole bucket. Blocks
+are bounded by rows and by bytes, so long rows make more of them. A unit
 does not return its pairs: it returns how many links each row has in it and
 enough of them to keep linked rows joined, which is never more than its rows.
 """
@@ -12,39 +13,42 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wageline.session import shared_dir
 
-#: Rows of a bucket that one side of a unit of work holds.
-BLOCK_ROWS = 1024
-#: Rows that a task compares at once (whole units), and pairs that it checks at once.
-STEP_ROWS, STEP_PAIRS = 8192, 1 << 17
+#: Rows of a bucket that one side of a unit of work holds, and their bytes, about.
+BLOCK_ROWS, BLOCK_BYTES = 1024, 2 << 20
+#: Rows and bytes that a task compares at once (whole units), and pairs that it checks at once.
+STEP_ROWS, STEP_BYTES, STEP_PAIRS = 8192, 4 << 20, 1 << 17
 
 #: Gets a table of rows and two arrays of positions; says which of these pairs are links.
 Check = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
 
 def link_in_buckets(rows: DataFrame, bucket: list[str], prepare: Callable[[pa.Table], Check], *,
-                    block_rows: int = BLOCK_ROWS) -> DataFrame:
+                    row_bytes: Column | None = None) -> DataFrame:
     """Links among the rows of each bucket, as (id, other, n_links) rows.
 
     ``rows`` has a bigint ``id``, unique within a bucket, a bigint ``weight``
     and what the check needs; ``prepare`` turns a table of such rows into the
-    check of its pairs. ``other`` is a row that ``id`` is linked with, directly
+    check of its pairs. ``row_bytes`` is the size of a row where sizes differ
+    much. ``other`` is a row that ``id`` is linked with, directly
     or through others; ``n_links`` adds up the weights of rows linked directly.
     A row may come back several times; callers sum up and join.
     """
-    sizes = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    rows = rows.withColumn("_size", (F.lit(0) if row_bytes is None else row_bytes).cast("long"))
+    sizes = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"), F.sum("_size").alias("_sum")).where("_n > 1")
     dealt = (rows.join(sizes, bucket)
-             .withColumn("_blocks", F.ceil(F.col("_n") / block_rows).cast("int"))
+             .withColumn("_blocks", F.greatest(F.ceil(F.col("_n") / BLOCK_ROWS), F.ceil(F.col("_sum") / BLOCK_BYTES)).cast("int"))
              .withColumn("_block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")))
     # A block meets itself and every other block once, in the unit of the two numbers.
     units = (dealt.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .withColumn("_unit", F.xxhash64(*bucket, F.least("_block", "_with"), F.greatest("_block", "_with")))
              .withColumn("_across", F.expr("_block != _with").cast("int"))
-             .drop("_with", "_blocks", "_n", *bucket))
+             .drop("_with", "_blocks", "_n", "_sum", *bucket))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_units(batches):
@@ -55,20 +59,25 @@ def link_in_buckets(rows: DataFrame, bucket: list[str], prepare: Callable[[pa.Ta
 
 
 def _whole_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of about ``STEP_ROWS`` rows that end where a unit ends."""
+    """Tables of about ``STEP_ROWS`` rows or ``STEP_BYTES`` bytes that end where a unit ends."""
     held: list[pa.RecordBatch] = []
+    rows = size = 0
     for batch in batches:
         held.append(batch)
-        if sum(b.num_rows for b in held) >= STEP_ROWS:
+        rows += batch.num_rows
+        size += pc.sum(batch.column("_size")).as_py() or 0
+        if rows >= STEP_ROWS or size >= STEP_BYTES:
             table = pa.Table.from_batches(held).combine_chunks()
-            unit = table["_unit"].to_numpy()
+            unit, sizes = table["_unit"].to_numpy(), np.cumsum(table["_size"].to_numpy())
             cuts = np.flatnonzero(unit[1:] != unit[:-1]) + 1
             start = 0
-            for cut in cuts:
-                if cut - start >= STEP_ROWS or cut == cuts[-1]:
+            for cut in cuts.tolist():
+                full = sizes[cut - 1] - (sizes[start - 1] if start else 0) >= STEP_BYTES
+                if full or cut - start >= STEP_ROWS or cut == cuts[-1]:
                     yield table.slice(start, cut - start).combine_chunks()
-                    start = int(cut)
+                    start = cut
             held = table.slice(start).to_batches()
+            rows, size = len(unit) - start, int(sizes[-1] - (sizes[start - 1] if start else 0))
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
@@ -78,13 +87,17 @@ def _links(table: pa.Table, check: Check) -> pa.Table:
     ids, weight = table["id"].to_numpy(), table["weight"].to_numpy()
     # Between two blocks only pairs across them count; each block's own pairs have their own unit.
     across = table["_across"].to_numpy() > 0
-    found_i, found_j, held_i, held_j, held = [], [], [], [], 0
+    n_links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+    held_i, held_j, held = [], [], 0
 
-    def settle() -> None:
+    def settle() -> np.ndarray:
+        """Counts the links among the pairs held and joins their rows; the pairs are then done with."""
         i, j = np.concatenate(held_i), np.concatenate(held_j)
         good = check(table, i, j)
-        found_i.append(i[good])
-        found_j.append(j[good])
+        i, j = i[good], j[good]
+        np.add.at(n_links, i, weight[j])
+        np.add.at(n_links, j, weight[i])
+        return _joined(root, i, j)
 
     for step in range(1, len(unit)):
         i = np.flatnonzero(unit[step:] == unit[:-step])
@@ -96,26 +109,18 @@ def _links(table: pa.Table, check: Check) -> pa.Table:
         held_j.append(j[fits])
         held += len(held_i[-1])
         if held >= STEP_PAIRS:
-            settle()
+            root = settle()
             held_i, held_j, held = [], [], 0
     if held:
-        settle()
-    i = np.concatenate([*found_i, np.array([], np.int64)])
-    j = np.concatenate([*found_j, np.array([], np.int64)])
-    n_links = np.zeros(len(ids), dtype=np.int64)
-    np.add.at(n_links, i, weight[j])
-    np.add.at(n_links, j, weight[i])
-    root = _roots(len(ids), i, j)
+        root = settle()
     least = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(least, root, ids)
-    linked = np.zeros(len(ids), dtype=bool)
-    linked[i] = linked[j] = True
+    linked = n_links > 0
     return pa.table({"id": ids[linked], "other": least[root][linked], "n_links": n_links[linked]})
 
 
-def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The least position that each of ``n`` positions is joined with by the pairs."""
-    root = np.arange(n)
+def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The least position that each position is joined with, by ``root`` so far and by more pairs."""
     while True:
         low = np.minimum(root[i], root[j])
         after = root.copy()

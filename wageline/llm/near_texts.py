@@ -205,7 +205,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         .select("id", "component", "weight", "minhash", "text")
     full = text_rows.mapInArrow(
         _with_ngrams, "id long, component long, weight long, minhash binary, ngrams binary")
-    link_in_buckets(full, ["component"], similar_pairs).write.parquet(f"{folder}/links")
+    link_in_buckets(full, ["component"], similar_pairs, row_bytes=F.length("ngrams")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
     groups = components(links)

@@ -47,8 +47,8 @@ CLOSE_WORDS = 2000
 CLEAN_WEIGHT = 5.0
 #: Times that the border is drawn, each time with the clean words that it got wrong before.
 ROUNDS = 4
-#: Words whose values a task keeps; beyond that it starts anew.
-KNOWN_WORDS = 500_000
+#: Words whose values a task keeps, beyond which it starts anew, and bytes of the texts that it scores at once.
+KNOWN_WORDS, SCORED_BYTES = 100_000, 1 << 20
 
 _SPACED = re.compile(r"(?<!\S)\S(?:\s+\S){3,}(?!\S)")
 _NUMBER = {c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyzßäöüàâçéèêñóí", 1)}
@@ -353,7 +353,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     rows = documents.select("doc_id", "text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", SCORED_BYTES):
             score = model.scores(texts(batch, "text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
@@ -366,7 +366,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that score below one half, all columns kept."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", SCORED_BYTES):
             yield batch.filter(pa.array(model.scores(texts(batch, "text")) < 0.5))
 
     return documents.mapInArrow(run, documents.schema)
