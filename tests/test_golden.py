@@ -6,7 +6,7 @@ All names and amounts are made up for the test.
 import pytest
 from pyspark.sql import functions as F
 
-from wageline.operators.cleaning import transform_clean
+from wageline.operators import cleaning as C
 from wageline.operators.warehouse import build_warehouse
 from wageline.plans import reports as R
 from wageline.plans.views import Filters, analytic_view, apply_filters
@@ -45,7 +45,7 @@ def landed(spark):
 
 def warehouse(spark, aliases=None):
     df, headers = landed(spark)
-    clean = transform_clean(df, aliases, headers)
+    clean = C.clean_table(C.clean(C.yearly_files(df, headers), C.cleaning_steps(aliases)))
     loaded = build_warehouse(clean)
     return clean, loaded, Warehouse(loaded.departments, loaded.job_titles, loaded.fiscal_years,
                                     loaded.employees, loaded.compensation)

@@ -10,7 +10,7 @@ from wageline.operators.warehouse import employee_years, loader_rows, restated_f
 from wageline.plans.clean_queries import load_batch
 from wageline.plans.pipeline import run_etl
 from wageline.sources import odata
-from wageline.sources.warehouse_store import AuditFailed, current_version, publish, read_published, write_audited
+from wageline.sources.warehouse_store import AuditFailed, published_loads, read_published, write_audited, write_load
 
 PAGES = ("response_id long, resource_id string, page_skip long, page_top int, http_status int, "
          "fetched_at timestamp, body string")
@@ -44,12 +44,13 @@ def test_a_scan_steps_by_the_page_size(spark):
     assert odata.extract_landing(pages, catalog).count() == 1
 
 
-def test_the_last_published_version_counts(spark, tmp_path):
+def test_a_load_counts_once_it_is_published(spark, tmp_path):
     root = str(tmp_path)
-    assert current_version(spark, root) is None
-    for version in ("first", "second"):
-        publish(spark, root, version)
-        assert current_version(spark, root) == version
+    assert published_loads(spark, root) is None
+    load_batch(spark, spark.createDataFrame([(0, 2021, "Ann", "Fire", "Clerk", 10)], CLEAN), root)
+    before = read_published(spark, root)
+    write_load(before.as_dict(), root)  # stopped before it was audited
+    assert {name: table.count() for name, table in read_published(spark, root).as_dict().items()} == dict.fromkeys(before.as_dict(), 1)
 
 
 def test_title_case_of_letters_that_grow(spark):
@@ -91,7 +92,7 @@ def test_a_failed_audit_leaves_the_published_warehouse(spark, tmp_path):
                                             CLEAN), root)
     before = read_published(spark, root)
     with pytest.raises(AuditFailed, match="compensation_id_unique"):
-        write_audited(spark, before.as_dict(), root, onto=before)  # every row once more
+        write_audited(spark, before.as_dict(), root)  # every row once more
     assert read_published(spark, root).compensation.count() == 1
 
 

@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wageline.functions.text import strip_ws
+from wageline.functions.text import WHITESPACE_CLASS, strip_ws
 
 NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PARSED_TYPE = "decimal(38,10)"
+# The numeral between any white space, as one group.
+_PADDED_NUMERAL = rf"^[{WHITESPACE_CLASS}]*({NUMERAL_PATTERN[1:-1]})[{WHITESPACE_CLASS}]*\z"
 
 
 def money_text(col: Column) -> Column:
@@ -36,6 +38,5 @@ def parse_money(col: Column) -> Column:
     A numeral too large for the type fails the job (ANSI cast) instead of
     silently becoming zero.
     """
-    text = money_text(col)
-    return F.when(text.rlike(NUMERAL_PATTERN), text.cast(PARSED_TYPE)).otherwise(
-        F.lit(None).cast(PARSED_TYPE))
+    found = F.regexp_extract(F.translate(col, ",$", ""), _PADDED_NUMERAL, 1)
+    return F.nullif(found, F.lit("")).cast(PARSED_TYPE)

@@ -1,37 +1,36 @@
 """Cleaning of landed yearly files into one clean table.
 
-Landed rows keep each source file's published headers as columns. Cleaning
-runs the steps in order, each file under its own header mapping:
+Landed rows keep each source file's published headers as columns. Cleaning is
+a list of steps, each of which takes all files and returns them changed:
 
 1. NA tokens become null (every raw column);
 2. headers are snake-cased and aliased (per file, from the columns it has);
-3. outer Unicode white space is stripped from every text value;
+3. outer white space is stripped from every text value, and the year is read;
 4. name, department and job title are title-cased;
-5. the ten money columns are parsed, with missing or unparsable values as 0
-   when the file has the column and null when it does not;
+5. the ten money columns are parsed, missing or unparsable values as 0 in the
+   files that have the column;
 6. whole-row duplicates within a file are dropped, keeping the smallest row_seq.
 
-Which headers a file has is metadata: one partially aggregated pass gives,
-per file, which columns hold any value, and that small table is read on the
-driver to build the column mapping. All row work is one projection over all
-files at once plus one aggregation for the duplicate check.
+A caller may put steps of its own anywhere into the list. All files are one
+table throughout, so the steps fold into one projection and one aggregation.
+Which files have a column is metadata: one partially aggregated pass gives, per
+file, which columns hold any value.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wageline.functions.headers import map_headers
-from wageline.functions.money import PARSED_TYPE, money_text, parse_money, NUMERAL_PATTERN
+from wageline.functions.headers import clean_header_names
+from wageline.functions.money import NUMERAL_PATTERN, PARSED_TYPE, money_text, parse_money
 from wageline.functions.text import null_tokens, strip_ws, title_case
-from wageline.schemas import (
-    HEADER_ALIASES, LANDED_META, MONEY_COLUMNS, NA_TOKENS, TEXT_KEYS, UNKNOWN_TEXT_COLUMNS,
-)
-
-KNOWN_CLEAN = ("fiscal_year",) + TEXT_KEYS + MONEY_COLUMNS
+from wageline.schemas import HEADER_ALIASES, LANDED_META, MONEY_COLUMNS, NA_TOKENS, TEXT_KEYS, UNKNOWN_TEXT_COLUMNS
+from wageline.session import shared_dir
 
 
 def raw_columns(landed: DataFrame, meta=LANDED_META) -> list[str]:
@@ -48,72 +47,122 @@ def headers_by_file(landed: DataFrame, meta=LANDED_META) -> dict[str, list[str]]
             for r in flags.collect()}
 
 
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 @dataclass(frozen=True)
-class HeaderPlan:
-    """The header mapping of every file, and the clean columns it produces."""
+class YearlyFiles:
+    """Yearly files as one table, ``rows``; ``has`` names for every column the files that have it.
 
-    mapping: dict  # source_file -> {raw header: clean name}
+    A column is null in the rows of other files. row_seq and source_file stand
+    beside the columns and belong to every row.
+    """
 
-    @classmethod
-    def build(cls, headers: dict[str, list[str]], aliases=None) -> "HeaderPlan":
-        return cls({f: map_headers(h, aliases) for f, h in sorted(headers.items())})
+    rows: DataFrame
+    has: dict[str, frozenset[str]]
 
     @property
-    def files(self) -> list[str]:
-        return list(self.mapping)
-
-    def clean_names(self) -> list[str]:
-        """Clean columns in first-seen order over files."""
-        seen: list[str] = []
-        for m in self.mapping.values():
-            for name in m.values():
-                if name not in seen:
-                    seen.append(name)
-        return seen
-
-    def unknown_names(self) -> list[str]:
-        """Clean names that are not core columns; pass-through text, in a stable order."""
-        names = [n for n in self.clean_names() if n not in KNOWN_CLEAN]
-        fixed = [n for n in UNKNOWN_TEXT_COLUMNS if n in names]
-        return fixed + sorted(n for n in names if n not in fixed)
-
-    def files_with(self, clean: str) -> list[str]:
-        return [f for f, m in self.mapping.items() if clean in m.values()]
-
-    def source_text(self, clean: str, transform=lambda c: c) -> Column:
-        """The value feeding ``clean`` in each row, from that row's file's own header.
-
-        Null when the row's file has no header mapping to ``clean``.
-        """
-        by_raw: dict[str, list[str]] = {}
-        for f, m in self.mapping.items():
-            for raw, name in m.items():
-                if name == clean:
-                    by_raw.setdefault(raw, []).append(f)
-        if not by_raw:
-            return F.lit(None).cast("string")
-        parts = []
-        for raw, files in by_raw.items():
-            files_having_raw = [f for f, m in self.mapping.items() if raw in m]
-            value = transform(F.col("`" + raw.replace("`", "``") + "`"))
-            if sorted(files) != sorted(files_having_raw):
-                value = F.when(F.col("source_file").isin(files), value)
-            parts.append(value)
-        return parts[0] if len(parts) == 1 else F.coalesce(*parts)
-
-    def present(self, clean: str) -> Column:
-        """True for rows whose file has a header mapping to ``clean``."""
-        files = self.files_with(clean)
-        if set(files) == set(self.files):
-            return F.lit(True)
-        return F.col("source_file").isin(files) if files else F.lit(False)
-
-    def to_rows(self) -> list[tuple[str, str, str]]:
-        return [(f, raw, name) for f, m in self.mapping.items() for raw, name in m.items()]
-
-
-def _tokens_then_strip(col: Column) -> Column:
-    return strip_ws(null_tokens(col))
+    def files(self) -> frozenset[str]:
+        return frozenset().union(*self.has.values())
+
+    def _select(self, columns: dict[str, Column]) -> DataFrame:
+        meta = [c for c in (*LANDED_META, COPIES) if c in self.rows.columns]
+        return self.rows.select(*meta, *[column.alias(name) for name, column in columns.items()])
+
+    def change(self, names: Iterable[str], how: Callable[[Column], Column]) -> YearlyFiles:
+        """Changes the values of those of the named columns that some file has."""
+        names = set(names)
+        return replace(self, rows=self._select({c: how(_quoted(c)) if c in names else _quoted(c) for c in self.has}))
+
+    def rename(self, names: dict[str, dict[str, str]]) -> YearlyFiles:
+        """Renames columns, given for each file as {old name: new name}; two with one name are an error."""
+        sources: dict[str, dict[str, set[str]]] = {}
+        for old, files in self.has.items():
+            for file in files:
+                sources.setdefault(names.get(file, {}).get(old, old), {}).setdefault(old, set()).add(file)
+        columns = {}
+        for new, olds in sources.items():
+            taken: dict[str, str] = {}
+            for old, files in olds.items():
+                for file in files & taken.keys():
+                    raise ValueError(f"columns {taken[file]!r} and {old!r} of {file} would both be {new!r}")
+                taken |= dict.fromkeys(files, old)
+            columns[new] = F.coalesce(*(
+                _quoted(old) if files == self.has[old] else F.when(F.col("source_file").isin(sorted(files)), _quoted(old))
+                for old, files in olds.items()))
+        return YearlyFiles(self._select(columns), {new: frozenset().union(*olds.values()) for new, olds in sources.items()})
+
+
+#: A step of cleaning.
+Step = Callable[[YearlyFiles], YearlyFiles]
+#: How many equal rows of a file a clean row stands for.
+COPIES = "copies"
+
+
+def yearly_files(landed: DataFrame, headers: dict[str, list[str]] | None = None) -> YearlyFiles:
+    """The landed rows with the headers of each file, found in the rows if not given."""
+    headers = headers_by_file(landed) if headers is None else headers
+    order = [c for c in landed.columns if any(c in names for names in headers.values())]
+    return YearlyFiles(landed, {c: frozenset(f for f, names in headers.items() if c in names) for c in order})
+
+
+def header_names(files: YearlyFiles, aliases: dict | None = None, spaced: bool = True) -> dict[str, dict[str, str]]:
+    """{source_file: {header: clean name}}; ``spaced`` says that an underscore stands for a published space."""
+    out = {}
+    for file in sorted(files.files):
+        headers = [c for c, having in files.has.items() if file in having]
+        published = [h.replace("_", " ") if spaced else h for h in headers]
+        out[file] = dict(zip(headers, clean_header_names(published, aliases)))
+    return out
+
+
+def blank_missing(files: YearlyFiles) -> YearlyFiles:
+    """Turns NA tokens into nulls."""
+    return files.change(files.has, null_tokens)
+
+
+def rename_headers(aliases: dict | None = None, spaced: bool = True) -> Step:
+    """The step that gives columns their clean names."""
+    return lambda files: files.rename(header_names(files, aliases, spaced))
+
+
+def strip_text(files: YearlyFiles) -> YearlyFiles:
+    """Strips outer white space from every value and reads the year as a number."""
+    return files.change(files.has, strip_ws).change(["fiscal_year"], lambda c: c.cast("int"))
+
+
+def title_case_keys(files: YearlyFiles) -> YearlyFiles:
+    return files.change(TEXT_KEYS, title_case)
+
+
+def parse_amounts(files: YearlyFiles) -> YearlyFiles:
+    """Reads money as numbers; what is missing or not a number counts as 0 where the file has the column."""
+    parsed = files.change(MONEY_COLUMNS, parse_money)
+    for name in set(MONEY_COLUMNS) & parsed.has.keys():
+        having = F.lit(True) if parsed.has[name] == parsed.files else F.col("source_file").isin(sorted(parsed.has[name]))
+        parsed = parsed.change([name], lambda c: F.when(having, F.coalesce(c, F.lit(0).cast(PARSED_TYPE))))
+    return parsed
+
+
+def drop_repeated(files: YearlyFiles) -> YearlyFiles:
+    """Keeps one of equal rows of a file, as ``first_of_equal`` does."""
+    return replace(files, rows=first_of_equal(files.rows))
+
+
+RENAME_HEADERS = rename_headers()
+CLEANING_STEPS: tuple[Step, ...] = (
+    blank_missing, RENAME_HEADERS, strip_text, title_case_keys, parse_amounts, drop_repeated)
+
+
+def cleaning_steps(aliases: dict | None = None, spaced: bool = True) -> tuple[Step, ...]:
+    """``CLEANING_STEPS`` with other aliases, or for headers whose underscores are their own."""
+    return tuple(rename_headers(aliases, spaced) if step is RENAME_HEADERS else step for step in CLEANING_STEPS)
+
+
+def clean(files: YearlyFiles, steps: Iterable[Step] = CLEANING_STEPS) -> YearlyFiles:
+    """Runs the steps one after the other."""
+    return reduce(lambda done, step: step(done), steps, files)
 
 
 def null_token_rows(landed: DataFrame, tokens=NA_TOKENS, meta=LANDED_META) -> DataFrame:
@@ -131,102 +180,71 @@ def stripped_rows(landed: DataFrame, meta=LANDED_META) -> DataFrame:
                                    for c in tokened.columns if c not in keep])
 
 
-def cleaned_rows(landed: DataFrame, plan: HeaderPlan) -> DataFrame:
-    """All landed rows cleaned (steps 1-5), before duplicates are removed.
+def cleaned_rows(files: YearlyFiles, steps: Iterable[Step] = CLEANING_STEPS) -> DataFrame:
+    """All landed rows cleaned, duplicates included, as row_seq, source_file and the clean columns."""
+    return _core(clean(files, [step for step in steps if step is not drop_repeated]), "source_file")
 
-    Columns: row_seq, source_file, fiscal_year (int), name, department,
-    job_title, the ten money columns as decimal(38,10), then the unknown
-    columns as stripped text.
-    """
-    def text(clean):
-        return plan.source_text(clean, _tokens_then_strip)
 
-    cols = [F.col("row_seq"), F.col("source_file"),
-            text("fiscal_year").cast("int").alias("fiscal_year")]
-    cols += [title_case(text(k)).alias(k) for k in TEXT_KEYS]
-    for m in MONEY_COLUMNS:
-        filled = F.coalesce(parse_money(text(m)), F.lit(0).cast(PARSED_TYPE))
-        cols.append(F.when(plan.present(m), filled).otherwise(F.lit(None).cast(PARSED_TYPE)).alias(m))
-    cols += [text(u).alias(u) for u in plan.unknown_names()]
-    return landed.select(*cols)
+def _core(files: YearlyFiles, *more: str) -> DataFrame:
+    """The clean table's columns in their order; those that no file has are null."""
+    rest = [c for c in UNKNOWN_TEXT_COLUMNS if c in files.has]
+    rest += sorted(set(files.has) - {"fiscal_year", *TEXT_KEYS, *MONEY_COLUMNS, *rest})
+    kinds = {"fiscal_year": "int"} | dict.fromkeys(TEXT_KEYS, "string") | dict.fromkeys(MONEY_COLUMNS, PARSED_TYPE)
+    core = [_quoted(c) if c in files.has else F.lit(None).cast(kind).alias(c) for c, kind in kinds.items()]
+    return files.rows.select("row_seq", *core, *map(_quoted, rest), *more)
 
 
-def dedup_key(cleaned: DataFrame) -> list[str]:
-    """Columns two rows must share to be duplicates: the file and every clean column."""
-    return [c for c in cleaned.columns if c != "row_seq"]
+def first_of_equal(rows: DataFrame) -> DataFrame:
+    """Of equal rows of a file the one with the smallest row_seq; ``copies`` says how many there are.
 
+    Grouping is partially aggregated, so a heavily repeated row collapses
+    inside each task before the shuffle. Nulls group together, as equal.
+    """
+    return rows.groupBy(*dedup_key(rows)).agg(F.min("row_seq").alias("row_seq"), F.count(F.lit(1)).alias(COPIES))
 
-def drop_duplicates_first(cleaned: DataFrame) -> DataFrame:
-    """One row per distinct clean row of a file, with the smallest row_seq.
 
-    Grouping on every column with ``min(row_seq)`` is partially aggregated,
-    so a heavily repeated row collapses inside each task before the shuffle.
-    Nulls group together, as equal.
-    """
-    key = dedup_key(cleaned)
-    return cleaned.groupBy(*key).agg(F.min("row_seq").alias("row_seq")).select(*cleaned.columns)
+def dedup_key(cleaned: DataFrame) -> list[str]:
+    """Columns two rows must share to be duplicates: the file and every clean column."""
+    return [c for c in cleaned.columns if c != "row_seq"]
 
 
-def duplicate_rows(cleaned: DataFrame) -> DataFrame:
+def duplicate_rows(cleaned: DataFrame, row_hash: Callable[..., Column] = F.xxhash64) -> DataFrame:
     """Rows dropped as duplicates: row_seq, duplicate_of (the kept row_seq), fiscal_year.
 
-    The kept table has one row per distinct clean row; joining it back on
-    every column (null-safe) finds each row's kept twin. A hot group of
-    copies is split by adaptive skew-join handling on the larger side.
+    A hash finds the rows that may have a twin; only those are compared whole.
+    A hot group of copies is split by adaptive skew-join handling.
     """
     key = dedup_key(cleaned)
-    kept = cleaned.groupBy(*key).agg(F.min("row_seq").alias("duplicate_of"))
-    k = kept.alias("k")
-    c = cleaned.alias("c")
-    cond = [F.col(f"c.{name}").eqNullSafe(F.col(f"k.{name}")) for name in key]
-    return (c.join(k, cond)
-            .where(F.col("c.row_seq") != F.col("k.duplicate_of"))
-            .select(F.col("c.row_seq").alias("row_seq"), F.col("k.duplicate_of").alias("duplicate_of"),
-                    F.col("c.fiscal_year").alias("fiscal_year")))
+    hashed = cleaned.withColumn("_hash", row_hash(*key))
+    twins = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    shared_dir(cleaned.sparkSession)
+    rows = hashed.join(twins, "_hash").checkpoint()
+    kept = rows.groupBy("_hash", *key).agg(F.min("row_seq").alias("duplicate_of")).alias("k")
+    same = [F.col(f"c.{name}").eqNullSafe(F.col(f"k.{name}")) for name in key]
+    return (rows.alias("c").join(kept, [F.col("c._hash") == F.col("k._hash"), *same])
+            .where("c.row_seq <> k.duplicate_of").select("c.row_seq", "k.duplicate_of", "c.fiscal_year"))
 
 
-def clean_output(deduped: DataFrame, plan: HeaderPlan | None = None) -> DataFrame:
-    """The clean table's columns: drop provenance, keep the canonical order."""
-    core = ["row_seq", "fiscal_year", *TEXT_KEYS, *MONEY_COLUMNS]
-    rest = [c for c in deduped.columns if c not in core and c != "source_file"]
-    return deduped.select(*core, *rest)
+def clean_table(files: YearlyFiles, *more: str) -> DataFrame:
+    """The clean table of cleaned files, with ``more`` of source_file and copies."""
+    return _core(files, *more)
 
 
-def transform_clean(landed: DataFrame, aliases=None, headers: dict | None = None) -> DataFrame:
+def transform_clean(landed: DataFrame, steps: Iterable[Step] = CLEANING_STEPS) -> DataFrame:
     """The clean table: every file cleaned under its own headers, duplicates dropped, years unioned."""
-    plan = HeaderPlan.build(headers if headers is not None else headers_by_file(landed),
-                            HEADER_ALIASES if aliases is None else aliases)
-    return clean_output(drop_duplicates_first(cleaned_rows(landed, plan)))
+    return _core(clean(yearly_files(landed), steps))
 
 
-def header_table(spark, plan: HeaderPlan) -> DataFrame:
+def header_table(spark: SparkSession, names: dict[str, dict[str, str]]) -> DataFrame:
     """(source_file, raw_header, clean_name) for every header of every file."""
-    return spark.createDataFrame(plan.to_rows(), "source_file string, raw_header string, clean_name string")
-
-
-def title_cased_rows(landed: DataFrame, plan: HeaderPlan) -> DataFrame:
-    """row_seq with title-cased name, department and job title (the file's own job title column)."""
-    return landed.select("row_seq", *[title_case(plan.source_text(k, _tokens_then_strip)).alias(k)
-                                      for k in TEXT_KEYS])
-
-
-def parsed_money_rows(landed: DataFrame, plan: HeaderPlan) -> DataFrame:
-    """row_seq, fiscal_year and the ten parsed money columns."""
-    full = cleaned_rows(landed, plan)
-    return full.select("row_seq", "fiscal_year", *MONEY_COLUMNS)
+    rows = [(file, raw, name) for file, headers in names.items() for raw, name in headers.items()]
+    return spark.createDataFrame(rows, "source_file string, raw_header string, clean_name string")
 
 
-def money_quarantine(landed: DataFrame, plan: HeaderPlan) -> DataFrame:
+def money_quarantine(files: YearlyFiles, steps: Iterable[Step] = CLEANING_STEPS) -> DataFrame:
     """Money values present but not numbers: row_seq, fiscal_year, column, raw_value (stripped)."""
-    entries = []
-    for m in MONEY_COLUMNS:
-        if not plan.files_with(m):
-            continue
-        entries.append(F.struct(F.lit(m).alias("column"),
-                                plan.source_text(m, _tokens_then_strip).alias("raw_value")))
-    year = plan.source_text("fiscal_year", _tokens_then_strip).cast("int")
-    exploded = landed.select("row_seq", year.alias("fiscal_year"), F.explode(F.array(*entries)).alias("_e"))
-    raw = F.col("_e.raw_value")
-    return (exploded
-            .where(raw.isNotNull() & (raw != "") & ~money_text(raw).rlike(NUMERAL_PATTERN))
-            .select("row_seq", "fiscal_year", F.col("_e.column").alias("column"), raw.alias("raw_value")))
+    text = clean(files, [step for step in steps if step not in (parse_amounts, drop_repeated)])
+    entries = [F.struct(F.lit(m).alias("column"), F.col(m).alias("raw_value")) for m in MONEY_COLUMNS if m in text.has]
+    raw = F.col("raw_value")
+    return (text.rows.select("row_seq", "fiscal_year", F.inline(F.array(*entries)))
+            .where(raw.isNotNull() & (raw != "") & ~money_text(raw).rlike(NUMERAL_PATTERN)))

@@ -27,8 +27,8 @@ FACT_MONEY_TYPE = "decimal(12,2)"
 EMPLOYEE_KEY = ("name", "department", "job_title")
 
 
-def loader_rows(clean: DataFrame) -> DataFrame:
-    """Clean rows as the loader reads them.
+def loader_rows(clean: DataFrame, *more: str) -> DataFrame:
+    """Clean rows as the loader reads them, with ``more`` columns as they are.
 
     Null name, department or job title read as the empty string (a real
     member), the name is stripped again, the year is fiscal_year or else
@@ -47,10 +47,16 @@ def loader_rows(clean: DataFrame) -> DataFrame:
         F.coalesce(F.col("department"), F.lit("")).alias("department"),
         F.coalesce(F.col("job_title"), F.lit("")).alias("job_title"),
         F.trim(year).cast("int").alias("fiscal_year"),
-        *money,
+        *money, *more,
     )
 
 
+def key_counts(rows: DataFrame) -> DataFrame:
+    """The smallest row_seq and the number of rows of each (name, department, job_title, fiscal_year)."""
+    return rows.groupBy(*EMPLOYEE_KEY, "fiscal_year").agg(
+        F.min("row_seq").alias("kept_row_seq"), F.count(F.lit(1)).alias("rows"))
+
+
 def employee_years(rows: DataFrame) -> DataFrame:
     """One row per (name, department, job_title, fiscal_year).
 
@@ -108,6 +114,33 @@ def skipped_facts(rows: DataFrame, ey: DataFrame) -> DataFrame:
             .select("row_seq", "kept_row_seq", "fiscal_year"))
 
 
+def pay_by_stage(rows: DataFrame, copies: str) -> DataFrame:
+    """Yearly totals of every money column at each stage, from loader rows with their number of copies.
+
+    One row per (fiscal_year, column) that some file of the year has:
+    landed_total, duplicate_total (copies dropped), clean_total, skipped_total
+    (later rows of an employee's year) and fact_total. Amounts are rounded to
+    cents, halves away from zero, before they are added up.
+    """
+    cents = [F.round(F.col(m), 2).cast("decimal(28,2)").alias(m) for m in MONEY_COLUMNS]
+    total = lambda column: F.sum(column).cast("decimal(38,2)")
+    # Employees' years first: each names the row that stays, whose amounts are its facts.
+    years = (rows.select("row_seq", *EMPLOYEE_KEY, "fiscal_year", copies, *cents)
+             .groupBy(*EMPLOYEE_KEY, "fiscal_year")
+             .agg(F.min_by(F.struct(*MONEY_COLUMNS), "row_seq").alias("kept"),
+                  *[total(m).alias(m) for m in MONEY_COLUMNS],
+                  *[total(F.col(m) * F.col(copies)).alias(f"landed_{m}") for m in MONEY_COLUMNS]))
+    by_column = F.array(*[F.struct(F.lit(FACT_MONEY[m]).alias("column"), F.col(f"landed_{m}").alias("landed"),
+                                   F.col(m).alias("clean"), F.col(f"kept.{m}").alias("fact")) for m in MONEY_COLUMNS])
+    sums = (years.select("fiscal_year", F.inline(by_column)).groupBy("fiscal_year", "column")
+            .agg(*[total(c).alias(c) for c in ("landed", "clean", "fact")]).where("clean is not null"))
+    value = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(38,2)")
+    return sums.select(
+        "fiscal_year", "column", value(F.col("landed")).alias("landed_total"),
+        value(F.col("landed") - F.col("clean")).alias("duplicate_total"), value(F.col("clean")).alias("clean_total"),
+        value(F.col("clean") - F.coalesce("fact", F.lit(0))).alias("skipped_total"), value(F.col("fact")).alias("fact_total"))
+
+
 @dataclass(frozen=True)
 class LoadedWarehouse:
     """The five warehouse tables built from one clean batch, plus the named facts."""

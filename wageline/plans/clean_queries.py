@@ -15,19 +15,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wageline.functions.money import NUMERAL_PATTERN as _NUM
-from wageline.functions.text import STRIP_PATTERN as _STRIP
-from wageline.operators.audit import WAREHOUSE_AUDIT_SQL
-from wageline.schemas import NA_TOKENS as _TOKENS
 from wageline.operators import cleaning as C
 from wageline.operators import warehouse as W
-from wageline.operators.audit import warehouse_audit
-from wageline.schemas import FACT_OUTPUT_COLUMNS, HEADER_ALIASES, LITERAL_HEADER_ALIASES
-from wageline.session import run_dir
+from wageline.operators.audit import WAREHOUSE_AUDIT_SQL, warehouse_audit
+from wageline.schemas import CLEAN_COLUMNS, FACT_MONEY, HEADER_ALIASES, LITERAL_HEADER_ALIASES, MONEY_COLUMNS, TEXT_KEYS
+from wageline.session import run_dir, shared_dir
 from wageline.sources.csv_files import csv_round_trip
 from wageline.sources.tables import Warehouse, landed_pay
 from wageline.sources.warehouse_store import (
-    publish, published_parts, read_published, read_version, union, violations, write_audited,
+    publish, published_loads, read_load, read_published, violations, write_audited, write_load,
 )
 
 log = logging.getLogger(__name__)
@@ -35,9 +31,8 @@ log = logging.getLogger(__name__)
 CLEAN_TEXT_COLUMNS = ("name", "department", "job_title", "sick_vacation_payouts", "bargaining_unit")
 
 
-def _landed(spark: SparkSession, folder: str):
-    landed = landed_pay(spark, folder)
-    return landed, C.HeaderPlan.build(C.headers_by_file(landed), HEADER_ALIASES)
+def _files(spark: SparkSession, folder: str) -> C.YearlyFiles:
+    return C.yearly_files(landed_pay(spark, folder))
 
 
 def clean_null_tokens_query(spark, folder):
@@ -45,8 +40,7 @@ def clean_null_tokens_query(spark, folder):
 
 
 def clean_headers_query(spark, folder):
-    _, plan = _landed(spark, folder)
-    return C.header_table(spark, plan)
+    return C.header_table(spark, C.header_names(_files(spark, folder)))
 
 
 def clean_strip_query(spark, folder):
@@ -54,71 +48,83 @@ def clean_strip_query(spark, folder):
 
 
 def clean_title_case_query(spark, folder):
-    landed, plan = _landed(spark, folder)
-    return C.title_cased_rows(landed, plan)
+    return C.cleaned_rows(_files(spark, folder)).select("row_seq", *TEXT_KEYS)
 
 
 def clean_parse_money_query(spark, folder):
-    landed, plan = _landed(spark, folder)
-    return C.parsed_money_rows(landed, plan)
+    return C.cleaned_rows(_files(spark, folder)).select("row_seq", "fiscal_year", *MONEY_COLUMNS)
 
 
 def clean_dedup_query(spark, folder):
-    landed, plan = _landed(spark, folder)
-    return C.duplicate_rows(C.cleaned_rows(landed, plan))
+    return C.duplicate_rows(C.cleaned_rows(_files(spark, folder)))
 
 
-def write_clean_table(spark: SparkSession, landed: DataFrame, plan: C.HeaderPlan, out: str) -> DataFrame:
-    """Clean ``landed``, write the clean table and its per-year duplicate counts under ``out``.
+def write_clean_table(spark: SparkSession, files: C.YearlyFiles, out: str, steps=C.CLEANING_STEPS) -> DataFrame:
+    """Clean the files and write the clean table under ``out``; returns it read back.
 
-    Returns the clean table read back from ``out/clean``, so later stages
-    start from the written files rather than the cleaning lineage.
+    The written rows keep the number of their copies, so the duplicates of
+    every year are counted without another pass over the landed rows.
     """
-    cleaned = C.cleaned_rows(landed, plan)
-    groups = cleaned.groupBy(*C.dedup_key(cleaned)).agg(F.min("row_seq").alias("row_seq"),
-                                                        F.count(F.lit(1)).alias("_copies"))
-    groups = groups.checkpoint()
-    C.clean_output(groups.select(*cleaned.columns)).write.mode("overwrite").parquet(f"{out}/clean")
-    dropped = (groups.groupBy("fiscal_year")
-               .agg((F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("duplicate_rows")))
-    dropped.write.mode("overwrite").parquet(f"{out}/duplicates_by_year")
-    for r in spark.read.parquet(f"{out}/duplicates_by_year").orderBy("fiscal_year").collect():
-        log.info("fiscal year %s: %d duplicate rows dropped", r["fiscal_year"], r["duplicate_rows"])
-    return spark.read.parquet(f"{out}/clean")
+    C.clean_table(C.clean(files, steps), C.COPIES).write.mode("overwrite").parquet(f"{out}/clean")
+    dropped = spark.read.parquet(f"{out}/clean").groupBy("fiscal_year").agg(F.sum(F.col(C.COPIES) - 1).alias("n"))
+    for r in dropped.orderBy("fiscal_year").collect():
+        log.info("fiscal year %s: %d duplicate rows dropped", r["fiscal_year"], r["n"])
+    return read_clean_table(spark, out)
+
+
+def read_clean_table(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/clean").drop(C.COPIES)
 
 
 def transform_clean_query(spark, folder):
-    landed, plan = _landed(spark, folder)
-    return write_clean_table(spark, landed, plan, run_dir(spark, "transform_clean"))
+    return write_clean_table(spark, _files(spark, folder), run_dir(spark, "transform_clean"))
+
+
+def renamed_sick_pay(files: C.YearlyFiles) -> C.YearlyFiles:
+    """Makes sick_vacation_payouts count as the money column that it is, in files that lack that one."""
+    old, new = "sick_vacation_payouts", "sick_and_vacation_payouts"
+    lacking = files.has.get(old, frozenset()) - files.has.get(new, frozenset())
+    return files.rename({file: {old: new} for file in lacking})
+
+
+def clean_with_added_step_query(spark, folder):
+    """The clean table if renamed sick pay counts as money, by one more step after the headers' own."""
+    at = 1 + C.CLEANING_STEPS.index(C.RENAME_HEADERS)
+    steps = (*C.CLEANING_STEPS[:at], renamed_sick_pay, *C.CLEANING_STEPS[at:])
+    clean = write_clean_table(spark, _files(spark, folder), run_dir(spark, "transform_clean"), steps)
+    absent = [F.lit(None).cast("string").alias(c) for c in CLEAN_COLUMNS if c not in clean.columns]
+    return clean.select("*", *absent).select(*CLEAN_COLUMNS)
 
 
 def money_parse_quarantine_query(spark, folder):
     """Quarantined money values, written beside the clean table."""
-    landed, plan = _landed(spark, folder)
-    out = run_dir(spark, "transform_clean")
-    write_clean_table(spark, landed, plan, out)
-    C.money_quarantine(landed, plan).write.mode("overwrite").parquet(f"{out}/money_quarantine")
+    files, out = _files(spark, folder), run_dir(spark, "transform_clean")
+    write_clean_table(spark, files, out)
+    C.money_quarantine(files).write.mode("overwrite").parquet(f"{out}/money_quarantine")
     return spark.read.parquet(f"{out}/money_quarantine")
 
 
 def clean_table_roundtrip_query(spark, folder):
-    landed, plan = _landed(spark, folder)
-    clean = C.clean_output(C.drop_duplicates_first(C.cleaned_rows(landed, plan)))
+    clean = C.transform_clean(landed_pay(spark, folder))
     return csv_round_trip(spark, clean, f"{run_dir(spark, 'clean_csv')}/clean_csv",
                           text_as_empty=[c for c in CLEAN_TEXT_COLUMNS if c in clean.columns])
 
 
-def _clean(spark, folder, aliases=HEADER_ALIASES) -> DataFrame:
-    landed = landed_pay(spark, folder)
-    return C.transform_clean(landed, aliases)
+def _clean(spark, folder) -> DataFrame:
+    return C.transform_clean(landed_pay(spark, folder))
+
+
+def _members(spark, folder) -> DataFrame:
+    """Employee-years of all cleaned rows. Whole-row duplicates add no member and come after the row they repeat."""
+    return W.employee_years(W.loader_rows(C.cleaned_rows(_files(spark, folder))))
 
 
 def dim_departments_query(spark, folder):
-    return W.department_members(W.employee_years(W.loader_rows(_clean(spark, folder))))
+    return W.department_members(_members(spark, folder))
 
 
 def dim_job_titles_query(spark, folder):
-    return W.job_title_members(W.employee_years(W.loader_rows(_clean(spark, folder))))
+    return W.job_title_members(_members(spark, folder))
 
 
 def dim_fiscal_years_query(spark, folder):
@@ -126,32 +132,30 @@ def dim_fiscal_years_query(spark, folder):
 
 
 def dim_employees_query(spark, folder):
-    return W.employee_members(W.employee_years(W.loader_rows(_clean(spark, folder))))
+    return W.employee_members(_members(spark, folder))
 
 
 def fact_first_wins_query(spark, folder):
-    rows = W.loader_rows(_clean(spark, folder))
-    return W.skipped_facts(rows, W.employee_years(rows))
+    shared_dir(spark)
+    rows = W.loader_rows(_clean(spark, folder)).select("row_seq", *W.EMPLOYEE_KEY, "fiscal_year").checkpoint()
+    return W.skipped_facts(rows, W.key_counts(rows))
 
 
 def stage_row_counts_query(spark, folder):
     """Rows per fiscal year at each stage: landed, duplicates, clean, facts kept and skipped."""
-    landed, plan = _landed(spark, folder)
-    landed_n = landed.groupBy(F.col("fiscal_year").cast("int").alias("fiscal_year")).agg(
-        F.count(F.lit(1)).alias("landed_rows"))
-    cleaned = C.cleaned_rows(landed, plan)
-    groups = cleaned.groupBy(*C.dedup_key(cleaned)).agg(F.min("row_seq").alias("row_seq"),
-                                                        F.count(F.lit(1)).alias("_copies"))
-    dedup_n = groups.groupBy("fiscal_year").agg(
-        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),
-        F.count(F.lit(1)).alias("clean_rows"))
-    ey = W.employee_years(W.loader_rows(C.clean_output(groups.select(*cleaned.columns))))
-    fact_n = ey.groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("fact_rows"),
-                                           (F.sum("rows") - F.count(F.lit(1))).cast("long").alias("skipped_rows"))
-    return (landed_n.join(dedup_n, "fiscal_year", "left").join(fact_n, "fiscal_year", "left")
-            .select("fiscal_year", "landed_rows",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                      for c in ("duplicate_rows", "clean_rows", "fact_rows", "skipped_rows")]))
+    clean = C.clean_table(C.clean(_files(spark, folder)), C.COPIES)
+    keys = W.loader_rows(clean, C.COPIES).groupBy(*W.EMPLOYEE_KEY, "fiscal_year").agg(
+        F.sum(C.COPIES).alias("landed"), F.count(F.lit(1)).alias("clean"))
+    return keys.groupBy("fiscal_year").agg(
+        F.sum("landed").alias("landed_rows"), (F.sum("landed") - F.sum("clean")).alias("duplicate_rows"),
+        F.sum("clean").alias("clean_rows"), F.count(F.lit(1)).alias("fact_rows"),
+        (F.sum("clean") - F.count(F.lit(1))).alias("skipped_rows"))
+
+
+def pay_reconciliation_query(spark, folder):
+    """What each stage leaves out of every money column's yearly total."""
+    clean = C.clean_table(C.clean(_files(spark, folder)), C.COPIES)
+    return W.pay_by_stage(W.loader_rows(clean, C.COPIES), C.COPIES)
 
 
 def load_batch(spark: SparkSession, clean: DataFrame, root: str, known: dict | None = None) -> dict:
@@ -159,18 +163,18 @@ def load_batch(spark: SparkSession, clean: DataFrame, root: str, known: dict | N
 
     Only new members and facts are written, audited and published; stored rows
     never change. ``known`` are violations that the warehouse had before.
-    Returns the new version's folder, the rows read and the rows added to each table.
+    Returns the load_id, the rows read and the rows added to each table.
     """
     staged = f"{root}/batches/{uuid.uuid4().hex}"
     W.employee_years(W.loader_rows(clean)).write.parquet(staged)
     ey = spark.read.parquet(staged)
-    before = read_published(spark, root) if published_parts(spark, root) else None
+    before = None if published_loads(spark, root) is None else read_published(spark, root)
     tables = W.new_rows(before.as_dict(), ey) if before else W.warehouse_tables(ey).tables()
-    version = write_audited(spark, tables, root, before, known)
-    added = {name: table.count() for name, table in read_version(spark, version).as_dict().items()}
+    load_id = write_audited(spark, tables, root, known)
+    added = {name: table.count() for name, table in read_load(spark, root, load_id).as_dict().items()}
     read = ey.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    log.info("%s published: %d rows read, %d facts kept", version, read, added["compensation"])
-    return {"version": version, "rows_read": read, **added}
+    log.info("load %s published: %d rows read, %d facts kept", load_id, read, added["compensation"])
+    return {"load_id": load_id, "rows_read": read, **added}
 
 
 def load_warehouse_from_clean(spark: SparkSession, clean: DataFrame, root: str) -> Warehouse:
@@ -188,7 +192,7 @@ def load_by_file(spark: SparkSession, deduped: DataFrame, root: str) -> DataFram
     report, facts = [], 0
     for order, file in enumerate(files, 1):
         batch = deduped.where(F.col("source_file") == file["source_file"])
-        n = load_batch(spark, C.clean_output(batch), root)
+        n = load_batch(spark, batch.drop("source_file"), root)
         facts += n["compensation"]
         report.append((file["source_file"], order, n["rows_read"], n["departments"], n["job_titles"],
                        n["employees"], n["compensation"], facts))
@@ -198,10 +202,8 @@ def load_by_file(spark: SparkSession, deduped: DataFrame, root: str) -> DataFram
 
 
 def _load(spark, folder, aliases):
-    landed = landed_pay(spark, folder)
-    plan = C.HeaderPlan.build(C.headers_by_file(landed), aliases)
     out = run_dir(spark, "load_warehouse")
-    clean = write_clean_table(spark, landed, plan, out)
+    clean = write_clean_table(spark, _files(spark, folder), out, C.cleaning_steps(aliases))
     wh = load_warehouse_from_clean(spark, clean, f"{out}/warehouse")
     return W.facts_from_tables(wh.departments, wh.job_titles, wh.employees, wh.compensation)
 
@@ -216,20 +218,18 @@ def load_warehouse_literal_aliases_query(spark, folder):
 
 def warehouse_load_by_file_query(spark, folder):
     """What each yearly file adds to a warehouse that starts empty."""
-    landed, plan = _landed(spark, folder)
     out = run_dir(spark, "load_by_file")
-    C.drop_duplicates_first(C.cleaned_rows(landed, plan)).write.partitionBy("source_file").parquet(f"{out}/clean")
+    C.clean_table(C.clean(_files(spark, folder)), "source_file").write.partitionBy("source_file").parquet(f"{out}/clean")
     return load_by_file(spark, spark.read.parquet(f"{out}/clean"), f"{out}/warehouse")
 
 
 def incremental_load_query(spark, folder):
-    """Facts that the landed rows add to the stored warehouse, which is published with them added."""
+    """Facts that the landed rows add to a copy of the stored warehouse, which is published with them added."""
     root = f"{run_dir(spark, 'incremental_load')}/warehouse"
-    publish(spark, root, folder)
-    before = read_published(spark, root)
-    loaded = load_batch(spark, _clean(spark, folder), root, violations(before))
-    added = read_version(spark, loaded["version"])
-    wh = union(before, added)
+    stored = Warehouse.read(spark, folder)
+    publish(spark, root, write_load(stored.as_dict(), root))
+    loaded = load_batch(spark, _clean(spark, folder), root, violations(stored))
+    wh, added = read_published(spark, root), read_load(spark, root, loaded["load_id"])
     return W.facts_from_tables(wh.departments, wh.job_titles, wh.employees, added.compensation)
 
 
@@ -245,10 +245,17 @@ def warehouse_audit_query(spark, folder):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over a table named landed_pay (and the warehouse tables for
-# the audit). Text steps use the same patterns as the Spark expressions.
+# Reference SQL over a table named landed_pay. Its patterns and tokens are
+# stated anew, so that an error in those of the Spark expressions shows.
 # ---------------------------------------------------------------------------
 
+# White space at either end; a decimal numeral; texts that mean a missing value.
+_SPACE = (r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+          r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+")
+_STRIP = rf"^{_SPACE}|{_SPACE}$"
+_NUM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_TOKENS = ["", *"#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null".split("|")]
+
 
 # Raw header columns of landed_pay, in table order.
 LANDED_RAW_COLUMNS = (
@@ -408,3 +415,27 @@ SELECT landed.fiscal_year, landed_rows, landed_rows - COALESCE(clean_rows, 0) AS
 FROM landed LEFT JOIN clean ON landed.fiscal_year = clean.fiscal_year
             LEFT JOIN facts ON landed.fiscal_year = facts.fiscal_year
 """
+
+_DROPPED_OR_KEPT = f"""
+SELECT row_seq, fiscal_year, {", ".join(c for c, _ in _MONEY_SOURCES)},
+       row_number() OVER (PARTITION BY name, department, job_title, fiscal_year ORDER BY row_seq) = 1 AS kept
+FROM ({_LOADER}) l
+"""
+
+PAY_RECONCILIATION_SQL = "\nUNION ALL\n".join(f"""
+SELECT landed.fiscal_year, '{fact}' AS "column", landed_total, landed_total - clean_total AS duplicate_total, clean_total,
+       clean_total - fact_total AS skipped_total, fact_total
+FROM (SELECT fiscal_year, SUM(ROUND({clean}, 2)) AS landed_total FROM ({CLEANED_ROWS_SQL}) c
+      WHERE {clean} IS NOT NULL GROUP BY 1) landed
+JOIN (SELECT fiscal_year, SUM(ROUND({clean}, 2)) AS clean_total,
+             COALESCE(SUM(ROUND({clean}, 2)) FILTER (WHERE kept), 0) AS fact_total
+      FROM ({_DROPPED_OR_KEPT}) k GROUP BY 1) rest USING (fiscal_year)"""
+                                                for clean, fact in FACT_MONEY.items())
+
+# In 2023's file sick pay has another name; here it counts as money under the usual one.
+CLEAN_WITH_ADDED_STEP_SQL = TRANSFORM_CLEAN_SQL.replace("FROM landed_pay", """FROM (
+  SELECT * REPLACE (CASE WHEN new_name THEN sick_vacation_payouts ELSE sick_and_vacation_payouts END AS sick_and_vacation_payouts,
+                    CASE WHEN NOT new_name THEN sick_vacation_payouts END AS sick_vacation_payouts)
+  FROM (SELECT *, bool_or(sick_vacation_payouts IS NOT NULL) OVER (PARTITION BY source_file)
+                  AND NOT bool_or(sick_and_vacation_payouts IS NOT NULL) OVER (PARTITION BY source_file) AS new_name
+        FROM landed_pay))""")

@@ -8,7 +8,7 @@ warehouse.
   landed/fiscal_year=YYYY/  CSV per year, headed by that year's record keys
                             (plus provenance columns __resource_id, __record_index)
   clean/                    the clean table (Parquet)
-  warehouse/                versioned warehouse tables and the CURRENT marker
+  warehouse/                the warehouse tables and the list of published loads
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wageline.functions.headers import clean_header_names
 from wageline.operators import cleaning as C
-from wageline.schemas import HEADER_ALIASES
 from wageline.sources import odata as O
 from wageline.sources.csv_files import read_csv_by_header, write_csv
-from wageline.sources.warehouse_store import current_version, read_published
+from wageline.sources.warehouse_store import published_loads, read_published
 
 log = logging.getLogger(__name__)
 
@@ -104,26 +104,25 @@ def run_etl(spark: SparkSession, pages: DataFrame, catalog: DataFrame, root: str
     ``stop_after`` ('extract' or 'transform') ends the run after that stage,
     as a stop would.
     """
-    from wageline.plans.clean_queries import load_warehouse_from_clean, write_clean_table
-    names = HEADER_ALIASES if aliases is None else aliases
+    from wageline.plans.clean_queries import load_warehouse_from_clean, read_clean_table, write_clean_table
     landed, clean_dir, wh_dir = f"{root}/landed", f"{root}/clean_stage", f"{root}/warehouse"
     if not _exists(spark, f"{root}/_EXTRACTED"):
         records = O.extract_landing(pages, catalog)
         headers = year_headers(records)
         # Keys that clean to one name would lose values on the way: fail before landing them.
-        C.HeaderPlan.build({str(year): keys for year, keys in headers.items()}, names)
+        for keys in headers.values():
+            clean_header_names(keys, aliases)
         land_records(spark, records, landed, headers)
         spark.createDataFrame([("done",)], "s string").write.mode("overwrite").text(f"{root}/_EXTRACTED")
     if stop_after == "extract":
         return None
     if not _exists(spark, f"{clean_dir}/clean/_SUCCESS"):
-        table, headers = read_landed(spark, landed)
-        plan = C.HeaderPlan.build(headers, names)
-        write_clean_table(spark, table, plan, clean_dir)
+        # API keys have real spaces; an underscore in one is no space.
+        write_clean_table(spark, C.yearly_files(*read_landed(spark, landed)), clean_dir, C.cleaning_steps(aliases, spaced=False))
     if stop_after == "transform":
         return None
-    if current_version(spark, wh_dir) is None:
-        load_warehouse_from_clean(spark, spark.read.parquet(f"{clean_dir}/clean"), wh_dir)
+    if published_loads(spark, wh_dir) is None:
+        load_warehouse_from_clean(spark, read_clean_table(spark, clean_dir), wh_dir)
     return read_published(spark, wh_dir)
 
 

@@ -1,114 +1,100 @@
-"""Publishing the warehouse: five Parquet tables that change together.
+"""The stored warehouse: five Parquet tables that loads append to and that change together.
 
-A load writes a new version folder, audits it, and only then adds it to the
-log of published versions, ``CURRENT``. A version either replaces what was
-published before or holds only new rows that join it. Readers follow the log,
-so they see all five tables of a load or none, and a failed load leaves the
-warehouse as it was.
+Every row carries the ``load_id`` of the load that brought it. A load is
+audited after its rows are written; only then does its id join the small table
+``loads``. Readers take the rows of listed loads, so they see all five tables
+of a load or none, and a load that fails or stops leaves the warehouse as it was.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wageline.operators.audit import warehouse_audit
-from wageline.schemas import FACT_MONEY_COLUMNS, WAREHOUSE_TABLES
-from wageline.sources.tables import Warehouse, read_table
+from wageline.schemas import FACT_MONEY_COLUMNS
+from wageline.sources.tables import Warehouse
 
-FACT_COLUMNS = {"id": "bigint", "employee_id": "bigint", "fiscal_year": "int",
-                **dict.fromkeys(FACT_MONEY_COLUMNS, "decimal(12,2)")}
+TABLE_COLUMNS = {
+    "departments": {"id": "bigint", "name": "string"},
+    "job_titles": {"id": "bigint", "title": "string"},
+    "fiscal_years": {"year": "int"},
+    "employees": {"id": "bigint", "name": "string", "department_id": "bigint", "job_title_id": "bigint"},
+    "compensation": {"id": "bigint", "employee_id": "bigint", "fiscal_year": "int",
+                     **dict.fromkeys(FACT_MONEY_COLUMNS, "decimal(12,2)")},
+}
 
 
 class AuditFailed(RuntimeError):
-    """Raised when a new warehouse version breaks an integrity rule."""
+    """Raised when a load would break an integrity rule."""
 
 
-def write_version(tables: dict[str, DataFrame], root: str) -> str:
-    """Write the five tables to a new version folder; returns its path."""
-    version = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
-    for name in WAREHOUSE_TABLES:
-        writer = tables[name].write.mode("errorifexists")
-        if name == "compensation":
-            writer = writer.partitionBy("fiscal_year")
-        writer.parquet(f"{version}/{name}.parquet")
-    return version
+def write_load(tables: dict[str, DataFrame], root: str) -> str:
+    """Append the rows of a load, not yet visible to readers; returns its load_id."""
+    load_id = uuid.uuid4().hex
+    for name, columns in TABLE_COLUMNS.items():
+        (tables[name].select(*[F.col(c).cast(kind) for c, kind in columns.items()], F.lit(load_id).alias("load_id"))
+         .write.mode("append").partitionBy("load_id").parquet(f"{root.rstrip('/')}/{name}"))
+    return load_id
 
 
-def read_version(spark: SparkSession, version: str) -> Warehouse:
-    """The tables of one version; facts have a set schema, as a version may add none."""
-    read = {name: read_table(spark, version, name) for name in WAREHOUSE_TABLES if name != "compensation"}
-    schema = ", ".join(f"{name} {kind}" for name, kind in FACT_COLUMNS.items())
-    facts = spark.read.schema(schema).parquet(f"{version.rstrip('/')}/compensation.parquet")
-    return Warehouse(**read, compensation=facts.select(*FACT_COLUMNS))
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    kinds = TABLE_COLUMNS[name] | {"load_id": "string"}
+    schema = ", ".join(f"{column} {kind}" for column, kind in kinds.items())
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
 
 
-def union(*parts: Warehouse) -> Warehouse:
-    """The rows of all parts, table by table, with the columns of the first."""
-    tables = [part.as_dict() for part in parts]
-    return Warehouse(**{name: reduce(DataFrame.unionByName, (t[name].select(*tables[0][name].columns) for t in tables))
-                        for name in WAREHOUSE_TABLES})
+def read_load(spark: SparkSession, root: str, load_id: str) -> Warehouse:
+    """The rows that one load brought, published or not."""
+    return Warehouse(**{name: _stored(spark, root, name).where(F.col("load_id") == load_id).drop("load_id")
+                        for name in TABLE_COLUMNS})
 
 
-def violations(wh: Warehouse) -> dict[str, int]:
-    """Violations of each integrity rule."""
-    return {r["rule"]: r["violations"] for r in warehouse_audit(
-        wh.departments, wh.job_titles, wh.fiscal_years, wh.employees, wh.compensation).collect()}
-
-
-def publish(spark: SparkSession, root: str, version: str, joins: bool = False) -> None:
-    """Log ``version`` as published under ``root``; with ``joins`` it adds to what was published before.
-
-    The log only grows, by one file that appears as a whole, so a stop at any
-    moment leaves the earlier warehouse in place.
-    """
-    line = f"{time.time_ns():020d} {'joins' if joins else 'replaces'} {version}"
-    spark.createDataFrame([(line,)], "line string").coalesce(1).write.mode("append").text(f"{root.rstrip('/')}/CURRENT")
-
-
-def published_parts(spark: SparkSession, root: str) -> list[str]:
-    """The last whole version and those that joined it since, oldest first; empty if none was published."""
+def published_loads(spark: SparkSession, root: str) -> DataFrame | None:
+    """The ids of all published loads, or None before the first."""
     try:
-        lines = spark.read.text(f"{root.rstrip('/')}/CURRENT").orderBy("value").collect()
+        return spark.read.parquet(f"{root.rstrip('/')}/loads")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    parts = []
-    for line in lines:  # one line for each load
-        _, how, version = line["value"].split(" ", 2)
-        parts = [*parts, version] if how == "joins" else [version]
-    return parts
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The whole version published last, or None if none was."""
-    return next(iter(published_parts(spark, root)), None)
+        return None
 
 
 def read_published(spark: SparkSession, root: str) -> Warehouse:
-    parts = published_parts(spark, root)
-    if not parts:
+    """The warehouse as its published loads make it."""
+    loads = published_loads(spark, root)
+    if loads is None:
         raise FileNotFoundError(f"no published warehouse under {root}")
-    return union(*(read_version(spark, part) for part in parts))
+    return Warehouse(**{name: _stored(spark, root, name).join(loads, "load_id", "left_semi").drop("load_id")
+                        for name in TABLE_COLUMNS})
+
+
+def publish(spark: SparkSession, root: str, load_id: str) -> None:
+    """Let readers see a load. One small file appears as a whole, so a stop leaves the load in or out."""
+    spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/loads")
+
+
+def violations(wh: Warehouse) -> dict[str, int]:
+    """Violations of each integrity rule."""
+    return {r["rule"]: r["violations"] for r in warehouse_audit(
+        wh.departments, wh.job_titles, wh.fiscal_years, wh.employees, wh.compensation).collect()}
 
 
-def write_audited(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                  onto: Warehouse | None = None, known: dict[str, int] | None = None) -> str:
-    """Write a new version, audit it, and publish it only when every rule holds.
+def write_audited(spark: SparkSession, tables: dict[str, DataFrame], root: str, known: dict[str, int] | None = None) -> str:
+    """Append new rows, audit them together with the published ones, and publish them only if every rule holds.
 
-    With ``onto``, the published warehouse, the tables hold only new rows and
-    are audited together with it. ``known`` are violations it had before.
+    ``known`` are violations that the warehouse had before; more are an error.
     """
-    version = write_version(tables, root)
-    written = read_version(spark, version)
-    found = violations(union(onto, written) if onto else written)
-    broken = {rule: n for rule, n in found.items() if n > (known or {}).get(rule, 0)}
+    load_id = write_load(tables, root)
+    warehouse = read_load(spark, root, load_id)
+    if published_loads(spark, root) is not None:
+        before = read_published(spark, root).as_dict()
+        warehouse = Warehouse(**{name: before[name].unionByName(table) for name, table in warehouse.as_dict().items()})
+    broken = {rule: n for rule, n in violations(warehouse).items() if n > (known or {}).get(rule, 0)}
     if broken:
-        raise AuditFailed(f"warehouse version {version} not published: {broken}")
-    publish(spark, root, version, joins=onto is not None)
-    return version
+        raise AuditFailed(f"load {load_id} not published: {broken}")
+    publish(spark, root, load_id)
+    return load_id
