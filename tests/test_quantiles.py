@@ -12,18 +12,31 @@ from wageline.plans import reports as R
 def test_linear_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     rows = []
-    for g, n in (("hot", 3000), ("small", 7), ("one", 1), ("ties", 500)):
+    for g, n in (("hot", 3000), ("small", 7), ("one", 1), ("ties", 500), ("half", 4001)):
         vals = rng.integers(0, 50, n) if g == "ties" else rng.normal(100, 30, n).round(2)
+        if g == "half":  # half of all rows share one value
+            vals[::2] = 100.0
         rows += [(g, float(v)) for v in vals]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r["g"]: r for r in exact_quantiles(df, "x", [0.01, 0.5, 0.99], ["g"], accuracy=100).collect()}
-    for g in ("hot", "small", "one", "ties"):
+    got = {r["g"]: r for r in exact_quantiles(df, "x", [0.01, 0.5, 0.99], ["g"]).collect()}
+    for g in ("hot", "small", "one", "ties", "half"):
         vals = np.array([x for k, x in rows if k == g])
         for i, p in enumerate([0.01, 0.5, 0.99]):
             assert got[g][f"q{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-9)
         assert got[g]["n"] == len(vals)
 
 
+def test_ranges_of_values_do_not_change_quantiles(spark):
+    values = [float(v) for v in np.random.default_rng(5).integers(0, 3000, 9000)]
+    frame = spark.createDataFrame([(v,) for v in values], "x double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many ranges as with much data
+    try:
+        found = exact_quantiles(frame, "x", [0.0, 0.001, 0.37, 0.5, 1.0]).first()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert list(found)[1:] == pytest.approx(np.quantile(values, [0.0, 0.001, 0.37, 0.5, 1.0]).tolist())
+
+
 def test_hazen_box_example(spark):
     df = spark.createDataFrame([("d", float(v)) for v in (1, 2, 3, 4, 5, 6, 7, 100)], "department string, x double")
     q = exact_quantiles(df, "x", [0.25, 0.5, 0.75], ["department"], rule="hazen").collect()[0]

@@ -1,19 +1,11 @@
-"""Exact and approximate quantiles per group, without holding a group in one buffer.
+"""Exact and approximate quantiles per group, without holding a group in one buffer or one task.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which breaks when one group holds a large share of the rows. Here an
-exact quantile is found in three passes that all partially aggregate:
-
-1. per group: the count ``n`` and, from ``percentile_approx``, a bracket of
-   values around each target rank;
-2. per group: how many values fall below each bracket and up to its top, which
-   proves the target ranks lie inside the bracket (if a bracket misses, that
-   group falls back to ranking all of its values);
-3. only values inside a bracket are ranked (a window over the bracket rows),
-   and the two order statistics around each target position are interpolated.
-
-The bracket holds about ``6 / accuracy`` of a group's rows, so the ranked set
-stays small relative to the input.
+buffer, which breaks when one group holds a large share of the rows. Here rows
+are first counted by (group, value), so copies of a value cost nothing beyond
+the scan. The counts are then partitioned by ranges of values, each range is
+summed up, and running sums over the few ranges tell which of them hold the
+wanted ranks. Only in those do running sums go over single values.
 
 Two position rules are supported:
   ``linear``: 0-based position (n - 1) * p (the default of pandas/numpy);
@@ -25,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wageline.session import shared_dir
+from wageline.session import run_dir
 
 RULES = ("linear", "hazen")
 
@@ -46,98 +38,45 @@ def lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= F.lit(0.5), b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
 
 
-def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), rule: str = "linear",
-                    accuracy: int = 10000, names=None, checkpoint_input: bool = True) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), rule: str = "linear", names=None) -> DataFrame:
     """Exact quantiles of ``value`` per group.
 
     Returns one row per group with a non-null value: the group columns,
     ``n`` (count of non-null values) and one double column per probability,
-    named by ``names`` (default ``q0``, ``q1``, ...). Nulls are ignored.
+    named by ``names`` (default ``q0``, ``q1``, ...). Null values are ignored.
+    The value counts are written once, so the input is read once.
     """
     probs = [float(p) for p in probs]
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    g = list(group_cols)
-    x = F.col(value)
-    delta = 3.0 / accuracy
-    pcts = []
-    for p in probs:
-        pcts += [max(0.0, p - delta), min(1.0, p + delta)]
-
-    # The three passes read only (group, value); writing that narrow table once
-    # (a reliable checkpoint) keeps them from recomputing the input's joins.
-    rows = df.where(x.isNotNull()).select(*g, x.alias("_x"))
-    if not rows.isStreaming and checkpoint_input:
-        shared_dir(rows.sparkSession)
-        rows = rows.checkpoint()
-
-    stats = rows.groupBy(*g).agg(
-        F.count("_x").alias("_n"),
-        F.percentile_approx("_x", pcts, accuracy).alias("_a"),
-    )
-    cols = [*g, "_n"]
-    for i, p in enumerate(probs):
-        pos = _position(F.col("_n"), p, rule)
-        cols += [
-            F.col("_a")[2 * i].alias(f"_lo{i}"),
-            F.col("_a")[2 * i + 1].alias(f"_hi{i}"),
-            pos.alias(f"_h{i}"),
-            F.floor(pos).cast("long").alias(f"_r{i}"),
-            F.least(F.floor(pos).cast("long") + 1, F.col("_n") - 1).alias(f"_s{i}"),
-        ]
-    stats = stats.select(*cols)
-
-    def with_stats(frame: DataFrame, st: DataFrame) -> DataFrame:
-        return frame.crossJoin(F.broadcast(st)) if not g else frame.join(st, g)
-
-    # Pass 2: prove each bracket holds its target ranks.
-    checks = []
-    for i in range(len(probs)):
-        checks += [
-            F.sum(F.when(F.col("_x") < F.col(f"_lo{i}"), 1).otherwise(0)).cast("long").alias(f"_below{i}"),
-            F.sum(F.when(F.col("_x") <= F.col(f"_hi{i}"), 1).otherwise(0)).cast("long").alias(f"_upto{i}"),
-        ]
-    counts = with_stats(rows, stats).groupBy(*g).agg(*checks)
-    full = stats.join(counts, g) if g else stats.crossJoin(counts)
-    sel = [F.col(c) for c in full.columns]
-    for i in range(len(probs)):
-        ok = (F.col(f"_below{i}") <= F.col(f"_r{i}")) & (F.col(f"_upto{i}") >= F.col(f"_s{i}") + 1)
-        sel += [ok.alias(f"_ok{i}")]
-    full = full.select(*sel)
-
-    # Pass 3: rank the values inside each bracket (or the whole group if it missed).
-    joined = with_stats(rows, full)
-    tags = [
-        F.when(~F.col(f"_ok{i}") | F.col("_x").between(F.col(f"_lo{i}"), F.col(f"_hi{i}")), F.lit(i))
-        for i in range(len(probs))
-    ]
-    base = F.lit(0).cast("long")
-    rank_lo = F.lit(None).cast("long")
-    rank_hi = F.lit(None).cast("long")
-    for i in reversed(range(len(probs))):
-        is_i = F.col("_i") == F.lit(i)
-        base = F.when(is_i, F.when(F.col(f"_ok{i}"), F.col(f"_below{i}")).otherwise(F.lit(0).cast("long"))).otherwise(base)
-        rank_lo = F.when(is_i, F.col(f"_r{i}")).otherwise(rank_lo)
-        rank_hi = F.when(is_i, F.col(f"_s{i}")).otherwise(rank_hi)
-    tagged = (joined
-              .select(*g, "_x", F.explode(F.filter(F.array(*tags), lambda e: e.isNotNull())).alias("_i"),
-                      *[F.col(c) for c in full.columns if c not in g and c != "_x"])
-              .select(*g, "_x", "_i", base.alias("_base"), rank_lo.alias("_rlo"), rank_hi.alias("_rhi")))
-    w = Window.partitionBy(*g, "_i").orderBy("_x")
-    ranked = tagged.withColumn("_rank", F.col("_base") + F.row_number().over(w) - 1)
-    picked = (ranked.where((F.col("_rank") == F.col("_rlo")) | (F.col("_rank") == F.col("_rhi")))
-              .groupBy(*g, "_i")
-              .agg(F.max(F.when(F.col("_rank") == F.col("_rlo"), F.col("_x"))).cast("double").alias("_a"),
-                   F.max(F.when(F.col("_rank") == F.col("_rhi"), F.col("_x"))).cast("double").alias("_b")))
-    pivot = picked.groupBy(*g).agg(*[
-        F.max(F.when(F.col("_i") == i, F.struct("_a", "_b"))).alias(f"_v{i}") for i in range(len(probs))
-    ])
-    out = full.join(pivot, g) if g else full.crossJoin(pivot)
-    result = [*g, F.col("_n").alias("n")]
-    for i, name in enumerate(names):
-        h = F.col(f"_h{i}")
-        t = h - F.floor(h)
-        result.append(lerp(F.col(f"_v{i}._a"), F.col(f"_v{i}._b"), t).alias(name))
-    return out.select(*result)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'quantiles')}/counts"
+    (df.where(F.col(value).isNotNull())
+     .groupBy(F.struct(F.lit(0).alias("_"), *group_cols).alias("_g"), F.col(value).alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+     .repartitionByRange("_g", "_x").withColumn("_range", F.spark_partition_id()).write.parquet(path))
+    counts = spark.read.parquet(path)
+
+    def before(order: str, *within: str) -> Column:
+        """The number of values ahead of a row."""
+        rows = Window.partitionBy("_g", *within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_c").over(rows), F.lit(0))
+
+    ranges = counts.groupBy("_g", "_range").agg(F.sum("_c").alias("_c")).withColumn("_start", before("_range"))
+    # The ranks on either side of each position, and the range that holds them.
+    sides = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(side).alias("_side"), _position(F.col("n"), p, rule).alias("_at"))
+                      for i, p in enumerate(probs) for side in (0, 1)])
+    wanted = (ranges.groupBy("_g").agg(F.sum("_c").alias("n")).select("_g", "n", F.inline(sides))
+              .withColumn("_rank", F.least(F.floor("_at") + F.col("_side"), F.col("n") - 1))
+              .join(ranges, "_g").where("_rank >= _start and _rank < _start + _c").drop("_c"))
+    held = wanted.select("_g", "_range", "_start").distinct()
+    values = counts.join(held, ["_g", "_range"]).withColumn("_from", F.col("_start") + before("_x", "_range")).drop("_start")
+    found = wanted.join(values, ["_g", "_range"]).where("_rank >= _from and _rank < _from + _c")
+
+    def quantile(i: int) -> Column:
+        at = lambda side: F.max(F.when((F.col("_i") == i) & (F.col("_side") == side), F.col("_x"))).cast("double")
+        return lerp(at(0), at(1), F.max(F.when(F.col("_i") == i, F.col("_at") - F.floor("_at"))))
+
+    return found.groupBy("_g").agg(F.max("n").alias("n"), *[quantile(i).alias(name) for i, name in enumerate(names)]) \
+        .select(*[F.col("_g")[c].alias(c) for c in group_cols], "n", *names)
 
 
 def approx_quantiles(df: DataFrame, value: str, probs, group_cols=(), rank_error: float = 0.001,
