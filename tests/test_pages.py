@@ -89,3 +89,17 @@ def test_body_without_value_or_not_an_object(spark):
     assert O.page_records(p).count() == 0
     assert O.paged_scan_pages(p, catalog(spark, ["r"])).select("record_count", "last").collect()[0][:] == (0, True)
     assert p.select(F.size(O.body_records(F.col("body")))).collect()[1][0] in (None, -1)
+
+
+def test_pages_to_fetch_again(spark):
+    known = catalog(spark, ["whole", "short", "long", "unknown", "never"])
+    fetched = pages(spark, [("whole", 0, 200, 0, body(0, 10)), ("short", 0, 200, 0, body(0, PAGE)), ("short", 1000, 500, 1, "error"),
+                            ("long", 0, 200, 0, body(0, 7)), ("long", 1000, 200, 0, body(0, 2)), ("unknown", 0, 200, 0, body(0, 7))])
+    at = datetime(2025, 1, 1)
+    counts = spark.createDataFrame(
+        [(1, "whole", at, 10), (2, "short", at, 5), (3, "short", at, 2003), (4, "short", at.replace(year=2026), None),
+         (5, "long", at, 7), (6, "unknown", at, None), (7, "never", at, 1)],
+        "count_id long, resource_id string, counted_at timestamp, record_count long")
+    assert {tuple(r) for r in O.refetch_plan(fetched, known, counts).collect()} == {
+        ("short", 1000, 500, 1000, 0), ("short", 2000, None, 3, 0), ("long", 1000, 200, 0, 2),
+        ("unknown", None, None, None, None), ("never", 0, None, 1, 0)}

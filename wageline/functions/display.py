@@ -13,3 +13,8 @@ def fixed_decimals(col: Column, digits: int) -> Column:
     format does); its thousands separators are removed.
     """
     return F.regexp_replace(F.format_number(col.cast("double"), digits), ",", "")
+
+
+def whole_dollars(col: Column) -> Column:
+    """An amount as ``$1,235``, rounded half to even; a minus sign stands behind the ``$``."""
+    return F.concat(F.lit("$"), F.format_number(col.cast("double"), 0))

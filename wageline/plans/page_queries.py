@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from wageline.sources import odata as O
-from wageline.sources.tables import dataset_catalog, odata_pages
+from wageline.sources.tables import dataset_catalog, odata_pages, read_table
 
 
 def page_records_query(spark, folder):
@@ -30,3 +30,8 @@ def extract_landing_query(spark, folder):
     out = f"{run_dir(spark, 'extract')}/landed"
     land_records(spark, records, out)
     return records
+
+
+def refetch_plan_query(spark, folder):
+    """Pages to fetch again before landing."""
+    return O.refetch_plan(odata_pages(spark, folder), dataset_catalog(spark, folder), read_table(spark, folder, "dataset_counts"))

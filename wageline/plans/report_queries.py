@@ -1,8 +1,8 @@
 """Report jobs over a folder of warehouse tables, with their reference SQL.
 
 Each ``*_query(spark, folder)`` reads the warehouse tables of ``folder`` and
-runs one report with the dashboard's default filter choice (all years, all
-departments, total compensation from 0 to 500,000). The ``*_SQL`` constants
+runs one report. Those of filtered rows take a filter choice, by default the
+dashboard's (all years, all departments, total compensation from 0 to 500,000). The ``*_SQL`` constants
 state the same results in plain SQL over tables named after the warehouse
 tables; the tests compare both.
 """
@@ -31,24 +31,24 @@ def analytic_view_query(spark: SparkSession, folder: str) -> DataFrame:
     return _view(spark, folder)
 
 
-def filtered_view_query(spark: SparkSession, folder: str) -> DataFrame:
-    return _filtered(spark, folder)
+def filtered_view_query(spark: SparkSession, folder: str, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
+    return _filtered(spark, folder, filters)
 
 
-def kpi_totals_query(spark, folder):
-    return R.kpi_totals(_filtered(spark, folder))
+def kpi_totals_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.kpi_totals(_filtered(spark, folder, filters))
 
 
-def kpi_top_department_query(spark, folder):
-    return R.kpi_top_department(_filtered(spark, folder))
+def kpi_top_department_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.kpi_top_department(_filtered(spark, folder, filters))
 
 
-def department_summary_query(spark, folder):
-    return R.department_summary(_filtered(spark, folder))
+def department_summary_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.department_summary(_filtered(spark, folder, filters))
 
 
-def top10_departments_query(spark, folder):
-    return R.top10_departments(_filtered(spark, folder))
+def top10_departments_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.top10_departments(_filtered(spark, folder, filters))
 
 
 def trend_top5_total_query(spark, folder):
@@ -59,44 +59,44 @@ def trend_avg_query(spark, folder):
     return R.trend_avg(_view(spark, folder))
 
 
-def pay_mix_top5_query(spark, folder):
-    return R.pay_mix_top5(_filtered(spark, folder))
+def pay_mix_top5_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.pay_mix_top5(_filtered(spark, folder, filters))
 
 
-def outliers_above_p99_query(spark, folder):
-    return R.outliers_above_p99(_filtered(spark, folder))
+def outliers_above_p99_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.outliers_above_p99(_filtered(spark, folder, filters))
 
 
-def p99_threshold_query(spark, folder):
-    return R.p99_threshold(_filtered(spark, folder))
+def p99_threshold_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.p99_threshold(_filtered(spark, folder, filters))
 
 
-def p99_by_department_query(spark, folder):
-    return R.p99_by_department(_filtered(spark, folder))
+def p99_by_department_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.p99_by_department(_filtered(spark, folder, filters))
 
 
-def department_pay_bands_query(spark, folder):
-    return R.department_pay_bands(_filtered(spark, folder))
+def department_pay_bands_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.department_pay_bands(_filtered(spark, folder, filters))
 
 
-def outliers_by_department_query(spark, folder):
-    return R.outliers_by_department(_filtered(spark, folder))
+def outliers_by_department_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.outliers_by_department(_filtered(spark, folder, filters))
 
 
-def box_stats_top4_query(spark, folder):
-    return R.box_stats_top4(_filtered(spark, folder))
+def box_stats_top4_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.box_stats_top4(_filtered(spark, folder, filters))
 
 
-def box_stats_top4_approx_query(spark, folder):
-    return R.box_stats_top4_approx(_filtered(spark, folder))
+def box_stats_top4_approx_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.box_stats_top4_approx(_filtered(spark, folder, filters))
 
 
-def box_outlier_points_query(spark, folder):
-    return R.box_outlier_points(_filtered(spark, folder))
+def box_outlier_points_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.box_outlier_points(_filtered(spark, folder, filters))
 
 
-def detail_ranked_query(spark, folder):
-    return R.detail_ranked(_filtered(spark, folder))
+def detail_ranked_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.detail_ranked(_filtered(spark, folder, filters))
 
 
 def filter_domains_query(spark, folder):
@@ -107,26 +107,31 @@ def default_departments_query(spark, folder):
     return R.default_departments(_view(spark, folder))
 
 
-def rows_of_top_groups_query(spark, folder, source: str = "view", k: int = 5):
+def rows_of_top_groups_query(spark, folder, source: str = "view", k: int = 5, filters: Filters = DEFAULT_FILTERS):
     """Every row of the k largest departments of the view (or of the filtered rows)."""
-    rows = _view(spark, folder) if source == "view" else _filtered(spark, folder)
+    rows = _view(spark, folder) if source == "view" else _filtered(spark, folder, filters)
     return rows_of_top_groups(rows, "department", "total_comp", k)
 
 
-def kpi_by_year_query(spark, folder):
-    return R.kpi_by_year(_filtered(spark, folder, DEFAULT_FILTERS.without_year()))
+def kpi_by_year_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.kpi_by_year(_filtered(spark, folder, filters.without_year()))
 
 
-def top_department_by_year_query(spark, folder):
-    return R.top_department_by_year(_filtered(spark, folder, DEFAULT_FILTERS.without_year()))
+def top_department_by_year_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.top_department_by_year(_filtered(spark, folder, filters.without_year()))
 
 
-def department_summary_by_year_query(spark, folder):
-    return R.department_summary_by_year(_filtered(spark, folder, DEFAULT_FILTERS.without_year()))
+def department_summary_by_year_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.department_summary_by_year(_filtered(spark, folder, filters.without_year()))
 
 
-def kpi_cards_display_query(spark, folder):
-    return R.kpi_cards_display(_filtered(spark, folder))
+def kpi_cards_display_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.kpi_cards_display(_filtered(spark, folder, filters))
+
+
+def department_table_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    """The department summary as the page's table shows it."""
+    return R.display_table(R.department_summary(_filtered(spark, folder, filters)))
 
 
 def workforce_moves_query(spark, folder):
@@ -338,19 +343,30 @@ WHERE COALESCE(total_cash_compensation, 0) <> COALESCE(base_pay, 0) + COALESCE(o
 """
 
 
-def overview_page_query(spark, folder):
-    """All overview sections; the filtered rows are written once (a checkpoint) and read by each section."""
-    from wageline.session import shared_dir
-    shared_dir(spark)
-    view = _view(spark, folder)
-    return R.overview_page(apply_filters(view, DEFAULT_FILTERS).checkpoint(), view)
+def overview_page_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    return R.overview_page(spark, _view(spark, folder), filters)
+
+
+def dashboard_cube_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
+    """Write the summary of the view, and beside it the reports of one filter choice made from it alone."""
+    from wageline.session import run_dir
+    out = run_dir(spark, "dashboard_cube")
+    R.dashboard_cube(_view(spark, folder)).write.parquet(f"{out}/cube")
+    cube = spark.read.parquet(f"{out}/cube")
+    for name, report in R.SUMMARY_REPORTS.items():
+        report(R.cube_rows(cube, filters)).write.parquet(f"{out}/{name}")
+    return cube
+
 
+def spend_change_drivers_query(spark, folder):
+    return R.spend_change_drivers(_view(spark, folder))
 
-def filtered_export_query(spark, folder):
+
+def filtered_export_query(spark, folder, filters: Filters = DEFAULT_FILTERS):
     """Export the filtered rows as CSV with a header; returns the rows read back from the files."""
     from wageline.session import run_dir
     from wageline.sources.csv_files import csv_round_trip
-    rows = _filtered(spark, folder)
+    rows = _filtered(spark, folder, filters)
     # View text columns are never null, so an empty field read back is the empty string.
     return csv_round_trip(spark, rows, f"{run_dir(spark, 'filtered_export')}/export",
                           text_as_empty=("name", "department", "job_title"))
@@ -397,3 +413,28 @@ SELECT n.fiscal_year, p.department AS from_department, n.department AS to_depart
 FROM once n JOIN once p ON n.name = p.name AND n.fiscal_year = p.fiscal_year + 1
 GROUP BY ALL
 """
+
+DASHBOARD_CUBE_SQL = """
+SELECT fiscal_year, department, CAST(floor(total_comp / 10000.0) * 10000 AS BIGINT) AS band_start,
+       total_comp = CAST(floor(total_comp / 10000.0) * 10000 AS BIGINT) AS on_edge, COUNT(*) AS record_count,
+       SUM(base_pay) AS base_pay, SUM(overtime) AS overtime, SUM(total_benefits) AS total_benefits, SUM(total_comp) AS total_comp
+FROM (""" + ANALYTIC_VIEW_SQL + """) v GROUP BY ALL
+"""
+
+SPEND_CHANGE_DRIVERS_SQL = """
+WITH view AS (""" + ANALYTIC_VIEW_SQL + """),
+grid AS (
+    SELECT fiscal_year, department FROM (SELECT DISTINCT fiscal_year FROM view), (SELECT DISTINCT department FROM view)
+    WHERE fiscal_year - 1 IN (SELECT fiscal_year FROM view)),
+sums AS (SELECT fiscal_year, department, COUNT(*) AS n, CAST(SUM(total_comp) * 100 AS HUGEINT) AS t FROM view GROUP BY ALL),
+changes AS (
+    SELECT g.*, COALESCE(b.n, 0) AS n1, COALESCE(a.n, 0) AS n0, COALESCE(b.t, 0) AS t1, COALESCE(a.t, 0) AS t0
+    FROM grid g LEFT JOIN sums b USING (fiscal_year, department)
+    LEFT JOIN sums a ON a.fiscal_year = g.fiscal_year - 1 AND a.department = g.department
+    WHERE a.n IS NOT NULL OR b.n IS NOT NULL),
+effects AS (
+    SELECT *, CASE WHEN n0 = 0 THEN t1 - t0
+                   ELSE sign((n1 - n0) * t0) * ((2 * abs((n1 - n0) * t0) + n0) // (2 * n0)) END AS effect FROM changes)
+SELECT fiscal_year, department, n1 - n0 AS record_change, (t1 - t0) / 100.0 AS total_change,
+       effect / 100.0 AS headcount_effect, (t1 - t0 - effect) / 100.0 AS pay_effect FROM effects
+"""

@@ -4,17 +4,28 @@ Each report takes the rows it reads explicitly: most read the filtered view,
 the two trend reports read the unfiltered view. Department-level results are
 computed from one partially aggregated pass (one row per department or per
 year and department leaves each task), and ranking happens on that small
-table, so no report shuffles raw rows more than once.
+table, so no report shuffles raw rows more than once. Reports of counts and sums
+also take rows that stand for several records: ``record_count`` then says for how many.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wageline.functions.display import fixed_decimals
+from wageline.functions.display import fixed_decimals, whole_dollars
 from wageline.operators.quantiles import approx_quantiles, exact_quantiles
 from wageline.operators.ranking import SUM_TYPE, group_sums, rows_of_top_groups, top_groups, top_k
+from wageline.plans.views import Filters, apply_filters, keeps
+from wageline.session import run_dir, shared_dir
+
+
+def _records(rows: DataFrame):
+    """The number of records that a group's rows stand for."""
+    return F.coalesce(F.sum("record_count"), F.lit(0)) if "record_count" in rows.columns else F.count(F.lit(1))
 
 
 def _mean(total: str, count: str):
@@ -30,7 +41,7 @@ def _share(part: str, whole: str):
 def kpi_totals(filtered: DataFrame) -> DataFrame:
     """One row: exact sum of total_comp, its mean per record, and the record count."""
     return (filtered.agg(F.sum("total_comp").cast(SUM_TYPE).alias("total_comp_sum"),
-                         F.count(F.lit(1)).alias("record_count"))
+                         _records(filtered).alias("record_count"))
             .select("total_comp_sum", _mean("total_comp_sum", "record_count").alias("avg_total_comp"),
                     "record_count"))
 
@@ -56,7 +67,7 @@ def kpi_top_department(filtered: DataFrame) -> DataFrame:
 def department_summary(filtered: DataFrame) -> DataFrame:
     """Per department: record count, mean and total compensation, largest total first."""
     return (filtered.groupBy("department")
-            .agg(F.count(F.lit(1)).alias("employee_count"),
+            .agg(_records(filtered).alias("employee_count"),
                  F.sum("total_comp").cast(SUM_TYPE).alias("total_compensation"))
             .select("department", "employee_count",
                     _mean("total_compensation", "employee_count").alias("avg_compensation"),
@@ -269,6 +280,18 @@ def kpi_cards_display(filtered: DataFrame) -> DataFrame:
     )
 
 
+#: Headings of report tables, and the columns shown there as whole dollars.
+HEADINGS = {"name": "Name", "department": "Department", "job_title": "Job Title", "base_pay": "Base Pay", "overtime": "Overtime",
+            "total_comp": "Total Compensation", "employee_count": "Employee Count",
+            "avg_compensation": "Average Compensation", "total_compensation": "Total Compensation"}
+DOLLARS = {"base_pay", "overtime", "total_comp", "avg_compensation", "total_compensation"}
+
+
+def display_table(report: DataFrame, headings: dict[str, str] = HEADINGS) -> DataFrame:
+    """A report as its page shows it: display headings, and amounts as ``$1,235``. Its order stays."""
+    return report.select(*[(whole_dollars(F.col(c)) if c in DOLLARS else F.col(c)).alias(headings.get(c, c)) for c in report.columns])
+
+
 def cash_total_mismatch(compensation: DataFrame) -> DataFrame:
     """Facts whose published total cash differs from the sum of its four cash parts."""
     def z(c):
@@ -281,50 +304,92 @@ def cash_total_mismatch(compensation: DataFrame) -> DataFrame:
             .where(F.col("difference") != 0))
 
 
-def overview_page(filtered: DataFrame, view: DataFrame) -> DataFrame:
-    """The whole overview page for one filter choice, as one long table in one job.
+#: Sums that reports need of every group of records.
+SUMMED = ("base_pay", "overtime", "total_benefits", "total_comp")
+
+
+def _summary(view: DataFrame, *by) -> DataFrame:
+    return view.groupBy(*by).agg(F.count(F.lit(1)).alias("record_count"),
+                                 *[F.sum(c).cast(SUM_TYPE).alias(c) for c in SUMMED])
+
+
+def dashboard_cube(view: DataFrame, width: int = 10_000) -> DataFrame:
+    """Counts and sums per year, department and band of total compensation.
 
-    Sections: ``kpi`` (total, mean, records, top department and share),
-    ``trend`` (yearly totals of the five largest departments, unfiltered),
+    A band starts at a multiple of ``width``; records exactly on it are apart
+    (``on_edge``), because the range filter includes both of its ends.
+    """
+    start = (F.floor(F.col("total_comp") / width) * width).cast("long")
+    return _summary(view, "fiscal_year", "department", start.alias("band_start"), (F.col("total_comp") == start).alias("on_edge"))
+
+
+def cube_rows(cube: DataFrame, filters: Filters, width: int = 10_000) -> DataFrame:
+    """The cube's rows for a filter choice, whose bounds must be multiples of the cube's ``width``."""
+    if any(bound is not None and bound % width for bound in (filters.lo, filters.hi)):
+        raise ValueError(f"range {filters.lo} to {filters.hi} does not fall on bands of {width}")
+    rows = apply_filters(cube, replace(filters, lo=None, hi=None))
+    if filters.lo is not None:
+        rows = rows.where(F.col("band_start") >= filters.lo)
+    if filters.hi is not None:
+        rows = rows.where((F.col("band_start") < filters.hi) | ((F.col("band_start") == filters.hi) & F.col("on_edge")))
+    return rows
+
+
+#: The reports that need nothing but counts and sums.
+SUMMARY_REPORTS = {"kpi_totals": kpi_totals, "kpi_top_department": kpi_top_department, "pay_mix_top5": pay_mix_top5,
+                   "top10_departments": top10_departments, "department_summary": department_summary}
+
+
+def overview_page(spark: SparkSession, view: DataFrame, filters: Filters = Filters()) -> DataFrame:
+    """The whole overview page for one filter choice, as one table whose ``section`` says what a row shows.
+
+    ``kpi`` (totals, mean and the top department with its share), ``trend``
+    (yearly totals of the five largest departments, whatever the filters),
     ``pay_mix``, ``top10``, ``box`` (box statistics of the four largest) and
-    ``detail`` (every filtered record; the page sorts it by total_comp, and
-    no global ranking window is computed for it).
-    Each row carries its section, a position within it, the department,
-    fiscal year and person where they apply, a metric name and its value.
+    ``detail`` (every filtered record, whole). Columns that a section lacks are null.
+
+    One aggregation of the view feeds the first four sections; the filtered
+    records are written once for the other two.
+    """
+    folder = run_dir(spark, "overview")
+    _summary(view, "fiscal_year", "department", keeps(filters).alias("chosen")).write.parquet(f"{folder}/summary")
+    apply_filters(view, filters).write.parquet(f"{folder}/filtered")
+    summary, filtered = spark.read.parquet(f"{folder}/summary"), spark.read.parquet(f"{folder}/filtered")
+    chosen = summary.where("chosen")
+    sections = {"kpi": kpi_totals(chosen).join(kpi_top_department(chosen), F.lit(True), "left").withColumnRenamed("total_comp_sum", "total_comp"),
+                "trend": trend_top5_total(summary), "pay_mix": pay_mix_top5(chosen), "top10": top10_departments(chosen),
+                "box": box_stats_top4(filtered), "detail": filtered}
+    parts = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
+    page = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    first = ["section", "fiscal_year", "department", "name", "job_title"]
+    return page.select(*first, *[c for c in page.columns if c not in first])
+
+
+def spend_change_drivers(view: DataFrame) -> DataFrame:
+    """Each department's yearly change in total compensation, split into more records and more pay per record.
+
+    ``headcount_effect`` is the change there would have been at the year
+    before's mean pay, in cents with halves away from zero; ``pay_effect`` is the
+    rest. All change of a department without records the year before is headcount.
     """
-    def rows(df, section, metric_cols, department="department", year=None, name=None, position=None):
-        parts = []
-        for metric in metric_cols:
-            parts.append(df.select(
-                F.lit(section).alias("section"),
-                (position if position is not None else F.lit(None)).cast("long").alias("position"),
-                (F.col(department) if department else F.lit(None)).cast("string").alias("department"),
-                (F.col(year) if year else F.lit(None)).cast("int").alias("fiscal_year"),
-                (F.col(name) if name else F.lit(None)).cast("string").alias("name"),
-                F.lit(metric).alias("metric"),
-                F.col(metric).cast("double").alias("value")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    kpis = kpi_totals(filtered).crossJoin(kpi_top_department(filtered).select(
-        F.col("department").alias("top_department"), "department_total", "share_pct"))
-    detail = filtered.select("name", "department", "fiscal_year", "total_comp", "base_pay", "overtime")
-    sections = [
-        rows(kpis, "kpi", ["total_comp_sum", "avg_total_comp", "record_count", "department_total", "share_pct"],
-             department="top_department"),
-        rows(trend_top5_total(view), "trend", ["total_comp"], year="fiscal_year"),
-        rows(pay_mix_top5(filtered), "pay_mix", ["base_pay", "benefits", "overtime"]),
-        rows(top10_departments(filtered), "top10", ["total_comp"]),
-        rows(box_stats_top4(filtered), "box", ["record_count", "q1", "median", "q3", "lower_whisker",
-                                               "upper_whisker", "outlier_count"]),
-        rows(detail, "detail", ["total_comp", "base_pay", "overtime"], year="fiscal_year", name="name"),
-    ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
-    return out
+    shared_dir(view.sparkSession)
+    yearly = view.groupBy("fiscal_year", "department").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_comp").cast(SUM_TYPE).alias("t")).checkpoint()
+    years = yearly.select("fiscal_year").distinct()
+    both = years.join(years.select((F.col("fiscal_year") + 1).alias("fiscal_year")), "fiscal_year")
+    before = yearly.select((F.col("fiscal_year") + 1).alias("fiscal_year"), "department", F.col("n").alias("n0"), F.col("t").alias("t0"))
+    changes = (yearly.join(before, ["fiscal_year", "department"], "full").join(both, "fiscal_year", "left_semi")
+               .na.fill(0, ["n", "t", "n0", "t0"])
+               .select("fiscal_year", "department", "n0", (F.col("n") - F.col("n0")).alias("record_change"),
+                       (F.col("t") - F.col("t0")).cast(SUM_TYPE).alias("total_change"),
+                       # Whole cents times records, so that division is exact.
+                       (F.col("n") - F.col("n0")).cast("decimal(12,0)").alias("more"), (F.col("t0") * 100).cast("decimal(25,0)").alias("cents")))
+    product = F.col("more") * F.col("cents")
+    effect = F.signum(product).cast("decimal(1,0)") * F.call_function(
+        "div", F.abs(product) * 2 + F.col("n0"), F.greatest(F.col("n0") * 2, F.lit(1))).cast("decimal(20,0)") / 100
+    return (changes.withColumn("headcount_effect", F.when(F.col("n0") == 0, F.col("total_change")).otherwise(effect).cast(SUM_TYPE))
+            .select("fiscal_year", "department", "record_change", "total_change", "headcount_effect",
+                    (F.col("total_change") - F.col("headcount_effect")).cast(SUM_TYPE).alias("pay_effect")))
 
 
 def workforce_moves(view: DataFrame) -> DataFrame:

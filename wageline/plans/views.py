@@ -15,6 +15,7 @@ filter (it reads only fact columns) is evaluated below the join.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,18 +100,23 @@ class Filters:
         return Filters(None, tuple(self.departments), self.lo, self.hi)
 
 
-def apply_filters(view: DataFrame, filters: Filters = Filters()) -> DataFrame:
-    """Rows of ``view`` kept by ``filters``; columns unchanged, repeated rows kept."""
-    out = view
+def keeps(filters: Filters) -> Column:
+    """Whether a row of the view passes the filters."""
+    tests = [F.lit(True)]
     if filters.year is not None:
-        out = out.where(F.col("fiscal_year") == F.lit(int(filters.year)))
+        tests.append(F.col("fiscal_year") == F.lit(int(filters.year)))
     if filters.departments:
-        out = out.where(F.col("department").isin(list(filters.departments)))
+        tests.append(F.col("department").isin(list(filters.departments)))
     if filters.lo is not None:
-        out = out.where(F.col("total_comp") >= F.lit(filters.lo).cast(WIDE_MONEY))
+        tests.append(F.col("total_comp") >= F.lit(filters.lo).cast(WIDE_MONEY))
     if filters.hi is not None:
-        out = out.where(F.col("total_comp") <= F.lit(filters.hi).cast(WIDE_MONEY))
-    return out
+        tests.append(F.col("total_comp") <= F.lit(filters.hi).cast(WIDE_MONEY))
+    return reduce(Column.__and__, tests)
+
+
+def apply_filters(view: DataFrame, filters: Filters = Filters()) -> DataFrame:
+    """Rows of ``view`` kept by ``filters``; columns unchanged, repeated rows kept."""
+    return view.where(keeps(filters))
 
 
 def filtered_view(wh: Warehouse, filters: Filters = Filters()) -> DataFrame:

@@ -236,3 +236,25 @@ def page_fetch_audit(pages: DataFrame, catalog: DataFrame) -> DataFrame:
                     (F.coalesce("_skips", F.lit(0)) - F.coalesce("pages_used", F.lit(0))).cast("long")
                     .alias("ignored_pages"),
                     F.coalesce("complete", F.lit(False)).alias("complete")))
+
+
+def refetch_plan(pages: DataFrame, catalog: DataFrame, counts: DataFrame) -> DataFrame:
+    """Pages whose records are not as many as the dataset's published count leaves for them.
+
+    One row per (resource_id, page_skip): http_status of the latest response
+    (null without one), expected_records and found_records. The published
+    count is the latest that a count request returned; a resource without one
+    gives a single row of nulls.
+    """
+    published = counts.where("record_count is not null").groupBy("resource_id").agg(
+        F.max_by("record_count", F.struct("counted_at", "count_id")).alias("published"))
+    known = catalog.select("resource_id", "page_size").join(published, "resource_id", "left")
+    skips = F.sequence(F.lit(0).cast("long"), F.greatest("published", F.lit(1)) - 1, F.col("page_size").cast("long"))
+    due = known.where("published is not null").select("resource_id", F.explode(skips).alias("page_skip"))
+    found = latest_responses(stored_responses(pages, catalog)).select("resource_id", "page_skip", "http_status", "record_count")
+    expected = F.greatest(F.least(F.col("published") - F.col("page_skip"), F.col("page_size")), F.lit(0)).cast("long")
+    compared = (due.join(found, ["resource_id", "page_skip"], "full").join(known.where("published is not null"), "resource_id")
+                .select("resource_id", "page_skip", "http_status", expected.alias("expected_records"),
+                        F.coalesce("record_count", F.lit(0)).cast("long").alias("found_records"))
+                .where("expected_records <> found_records"))
+    return compared.unionByName(known.where("published is null").select("resource_id"), allowMissingColumns=True)
