@@ -123,6 +123,25 @@ def test_main_text_of_a_hosts_pages(spark):
                      4: "Words of one\n\nMore text of this page", 5: "Words of two\n\nMore text of this page"}
 
 
+def test_articles_named_like_other_parts_stay(spark):
+    # Made-up pages of two hosts: one marks its articles, the other has them in plain containers.
+    menu = "<div class='top-menu'>Home {0}</div>"
+    marked = [menu.format(n) + f"<article class='post category-social'><p>Words {n} of it</p>" + more + "</article>" for n, more in enumerate(
+        ("<section class='related-work'><p>Earlier work</p></section>", "<section class='share-price'><p>Up again</p></section>", "", ""))]
+    plain = [f"<div class='top-menu'>Home {n}</div><div id=a><p>A long first part of page {n}, most of its words</p></div>"
+             f"<div id=b><p>Second {n}</p></div><div id=c><p>We ship anywhere.</p></div>" for n in range(4)]
+    rows = [(n, f"https://{host}.example/{n}", page(text)) for host, texts in (("m", marked), ("p", plain)) for n, text in enumerate(texts)]
+    # Copies of one article are no template.
+    rows += [(9, f"https://c.example/{n}", page(f"<p>One article of some length</p><p>{n}</p>")) for n in range(5)]
+    found = {r.url: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[f"https://m.example/{n}"] for n in range(4)] == [
+        "Words 0 of it\n\nEarlier work", "Words 1 of it\n\nUp again", "Words 2 of it", "Words 3 of it"]
+    assert [found[f"https://p.example/{n}"] for n in range(4)] == [
+        f"A long first part of page {n}, most of its words\n\nSecond {n}" for n in range(4)]
+    assert found["https://c.example/3"] == "One article of some length\n\n3"
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "ü" * 60 + "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     rows = [(5, "http://a.example/", long), (3, "http://b.example/\nx", long), (9, None, long), (1, "u", "short"), (2, "u", "short"),
