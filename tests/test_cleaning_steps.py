@@ -1,5 +1,6 @@
 """The list of cleaning steps, duplicates and pay by stage, on made-up rows worked out by hand."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -34,7 +35,7 @@ def test_a_step_of_the_callers_own(files):
 
 
 def test_a_step_may_stand_anywhere(files):
-    only_fire = lambda done: C.replace(done, rows=done.rows.where("department = 'Fire'"))
+    only_fire = lambda done: replace(done, rows=done.rows.where("department = 'Fire'"))
     last = C.clean_table(C.clean(files, (*C.CLEANING_STEPS, only_fire)))
     first = C.clean_table(C.clean(files, (only_fire, *C.CLEANING_STEPS)))
     assert sorted(r.row_seq for r in last.collect()) == [0, 2, 4, 5, 6]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from wageline.functions.headers import clean_header_names
 from wageline.functions.money import NUMERAL_PATTERN, PARSED_TYPE, money_text, parse_money
 from wageline.functions.text import null_tokens, strip_ws, title_case
-from wageline.schemas import HEADER_ALIASES, LANDED_META, MONEY_COLUMNS, NA_TOKENS, TEXT_KEYS, UNKNOWN_TEXT_COLUMNS
+from wageline.schemas import LANDED_META, MONEY_COLUMNS, NA_TOKENS, TEXT_KEYS, UNKNOWN_TEXT_COLUMNS
 from wageline.session import shared_dir
 
 
@@ -182,11 +182,11 @@ def stripped_rows(landed: DataFrame, meta=LANDED_META) -> DataFrame:
 
 def cleaned_rows(files: YearlyFiles, steps: Iterable[Step] = CLEANING_STEPS) -> DataFrame:
     """All landed rows cleaned, duplicates included, as row_seq, source_file and the clean columns."""
-    return _core(clean(files, [step for step in steps if step is not drop_repeated]), "source_file")
+    return clean_table(clean(files, [step for step in steps if step is not drop_repeated]), "source_file")
 
 
-def _core(files: YearlyFiles, *more: str) -> DataFrame:
-    """The clean table's columns in their order; those that no file has are null."""
+def clean_table(files: YearlyFiles, *more: str) -> DataFrame:
+    """The columns of the clean table, null where no file has them, with ``more`` of source_file and copies."""
     rest = [c for c in UNKNOWN_TEXT_COLUMNS if c in files.has]
     rest += sorted(set(files.has) - {"fiscal_year", *TEXT_KEYS, *MONEY_COLUMNS, *rest})
     kinds = {"fiscal_year": "int"} | dict.fromkeys(TEXT_KEYS, "string") | dict.fromkeys(MONEY_COLUMNS, PARSED_TYPE)
@@ -225,14 +225,9 @@ def duplicate_rows(cleaned: DataFrame, row_hash: Callable[..., Column] = F.xxhas
             .where("c.row_seq <> k.duplicate_of").select("c.row_seq", "k.duplicate_of", "c.fiscal_year"))
 
 
-def clean_table(files: YearlyFiles, *more: str) -> DataFrame:
-    """The clean table of cleaned files, with ``more`` of source_file and copies."""
-    return _core(files, *more)
-
-
 def transform_clean(landed: DataFrame, steps: Iterable[Step] = CLEANING_STEPS) -> DataFrame:
     """The clean table: every file cleaned under its own headers, duplicates dropped, years unioned."""
-    return _core(clean(yearly_files(landed), steps))
+    return clean_table(clean(yearly_files(landed), steps))
 
 
 def header_table(spark: SparkSession, names: dict[str, dict[str, str]]) -> DataFrame:
