@@ -17,7 +17,7 @@ def test_cleaning_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["transform_clean", "clean_dedup", "load_warehouse", "stage_row_counts",
-                                  "money_parse_quarantine", "warehouse_audit"])
+                                  "money_parse_quarantine", "warehouse_audit", "restate_warehouse"])
 def test_cleaning_matches_sql_on_odd_tables(spark, odd, name):
     rows = getattr(cq, name + "_query")(spark, odd).collect()
     assert_same_rows(rows, duck_for(odd).sql(getattr(cq, name.upper() + "_SQL")).fetchall())

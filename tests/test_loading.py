@@ -7,10 +7,12 @@ import pytest
 
 from wageline.functions.text import title_case
 from wageline.operators.warehouse import employee_years, loader_rows, restated_facts
-from wageline.plans.clean_queries import load_batch
+from wageline.plans.clean_queries import load_batch, restate_warehouse
 from wageline.plans.pipeline import run_etl
 from wageline.sources import odata
-from wageline.sources.warehouse_store import AuditFailed, published_loads, read_published, write_audited, write_load
+from wageline.sources.warehouse_store import (
+    AuditFailed, published_loads, read_published, replaced_amounts, write_audited, write_load,
+)
 
 PAGES = ("response_id long, resource_id string, page_skip long, page_top int, http_status int, "
          "fetched_at timestamp, body string")
@@ -86,6 +88,27 @@ def test_batches_join_the_published_warehouse(spark, tmp_path):
         [(2021, "base_pay", 10, 12)]
 
 
+def test_landed_rows_correct_stored_facts(spark, tmp_path):
+    first, second, third = (f"{tmp_path}/{n}" for n in range(3))
+    stored = [(0, 2021, "Ann", "Fire", "Clerk", 10), (1, 2021, "Bo", "Fire", "Clerk", 20), (2, 2021, "Cy", "Fire", "Clerk", 30)]
+    load_batch(spark, spark.createDataFrame(stored, CLEAN), first)
+    # Made-up corrections: a new amount, a blank, junk, and a person not seen before without an amount.
+    landed = spark.createDataFrame(
+        [(0, "a", "2021", "ANN", "Fire", "Clerk", "$12.50"), (1, "a", "2021", "Ann", "Fire", "Clerk", "99"),
+         (2, "a", "2021", "Bo", "Fire", "Clerk", ""), (3, "a", "2021", "Cy", "Fire", "Clerk", "TBD"),
+         (4, "a", "2021", "Di", "Police", "Clerk", None)],
+        "row_seq long, source_file string, fiscal_year string, name string, department string, "
+        "job_title_as_of_123121 string, base_pay string")
+    amounts = lambda root: sorted(float(r["base_pay"]) for r in read_published(spark, root).compensation.collect())
+    changed = restate_warehouse(spark, landed, first, second).collect()
+    assert [(r["column"], float(r["stored_amount"]), float(r["new_amount"])) for r in changed] == [("base_pay", 10, 12.5)]
+    assert amounts(first) == [10, 20, 30] and amounts(second) == [0, 12.5, 20, 30]
+    assert restate_warehouse(spark, landed, second, third).isEmpty()
+    for name, table in read_published(spark, third).as_dict().items():
+        assert sorted(table.collect()) == sorted(read_published(spark, second).as_dict()[name].collect())
+    assert replaced_amounts(spark, third).collect() == changed
+
+
 def test_a_failed_audit_leaves_the_published_warehouse(spark, tmp_path):
     root = str(tmp_path)
     load_batch(spark, spark.createDataFrame([(0, 2021, "Ann", "Fire", "Clerk", 10)],

@@ -98,6 +98,8 @@ class YearlyFiles:
 Step = Callable[[YearlyFiles], YearlyFiles]
 #: How many equal rows of a file a clean row stands for.
 COPIES = "copies"
+#: Which amounts a row states itself.
+STATED = "stated"
 
 
 def yearly_files(landed: DataFrame, headers: dict[str, list[str]] | None = None) -> YearlyFiles:
@@ -136,6 +138,16 @@ def title_case_keys(files: YearlyFiles) -> YearlyFiles:
     return files.change(TEXT_KEYS, title_case)
 
 
+def mark_stated(files: YearlyFiles) -> YearlyFiles:
+    """Adds ``stated``, which says for each money column whether the row's text gives a number.
+
+    Stands before ``parse_amounts``, after which a missing amount is a 0 like any other.
+    """
+    gives = [parse_money(_quoted(c)).isNotNull() if c in files.has else F.lit(False) for c in MONEY_COLUMNS]
+    rows = files.rows.withColumn(STATED, F.struct(*[g.alias(c) for g, c in zip(gives, MONEY_COLUMNS)]))
+    return YearlyFiles(rows, files.has | {STATED: files.files})
+
+
 def parse_amounts(files: YearlyFiles) -> YearlyFiles:
     """Reads money as numbers; what is missing or not a number counts as 0 where the file has the column."""
     parsed = files.change(MONEY_COLUMNS, parse_money)

@@ -57,14 +57,14 @@ def key_counts(rows: DataFrame) -> DataFrame:
         F.min("row_seq").alias("kept_row_seq"), F.count(F.lit(1)).alias("rows"))
 
 
-def employee_years(rows: DataFrame) -> DataFrame:
+def employee_years(rows: DataFrame, *more: str) -> DataFrame:
     """One row per (name, department, job_title, fiscal_year).
 
     kept_row_seq: the smallest row_seq; rows: how many clean rows share the
-    key; kept: the winning row's money columns.
+    key; kept: the winning row's money columns and ``more`` of its columns.
     """
     return (rows.groupBy(*EMPLOYEE_KEY, "fiscal_year")
-            .agg(F.min_by(F.struct(*MONEY_COLUMNS), F.col("row_seq")).alias("kept"),
+            .agg(F.min_by(F.struct(*MONEY_COLUMNS, *more), F.col("row_seq")).alias("kept"),
                  F.min("row_seq").alias("kept_row_seq"),
                  F.count(F.lit(1)).alias("rows")))
 
@@ -204,25 +204,38 @@ def existing_fact_keys(departments, job_titles, employees, compensation) -> Data
         *EMPLOYEE_KEY, "fiscal_year").distinct()
 
 
-def restated_facts(existing: dict[str, DataFrame], ey: DataFrame) -> DataFrame:
+def restated_facts(existing: dict[str, DataFrame], ey: DataFrame, stated: str | None = None) -> DataFrame:
     """Amounts that a new batch states differently from the facts already stored.
 
     One row per fact and money column: compensation_id, fiscal_year, column,
     stored_amount, new_amount. Null counts as 0. Of several stored facts for
-    one employee and year, the one with the smallest id is compared.
+    one employee and year, the one with the smallest id is compared. With
+    ``stated``, a kept column of flags by money column, only flagged amounts count.
     """
     names = list(FACT_MONEY.values())
+    counts = {fact: F.col(f"kept.{stated}.{clean}") if stated else F.lit(True) for clean, fact in FACT_MONEY.items()}
     stored = (named_facts(existing["departments"], existing["job_titles"], existing["employees"],
                           existing["compensation"])
               .groupBy(*EMPLOYEE_KEY, "fiscal_year")
               .agg(F.min("id").alias("compensation_id"), F.min_by(F.struct(*names), "id").alias("stored")))
-    new = ey.select(*EMPLOYEE_KEY, "fiscal_year", F.struct(*fact_money()).alias("new"))
+    new = ey.select(*EMPLOYEE_KEY, "fiscal_year", F.struct(*fact_money()).alias("new"),
+                    F.struct(*[c.alias(n) for n, c in counts.items()]).alias("counts"))
     amounts = F.array(*[F.struct(F.lit(n).alias("column"),
                                  F.col(f"stored.{n}").cast(FACT_MONEY_TYPE).alias("stored_amount"),
-                                 F.col(f"new.{n}").alias("new_amount")) for n in names])
+                                 F.col(f"new.{n}").alias("new_amount"),
+                                 F.col(f"counts.{n}").alias("counts")) for n in names])
     return (stored.join(new, [*EMPLOYEE_KEY, "fiscal_year"])
             .select("compensation_id", "fiscal_year", F.inline(amounts))
-            .where("coalesce(stored_amount, 0) <> coalesce(new_amount, 0)"))
+            .where("counts and coalesce(stored_amount, 0) <> coalesce(new_amount, 0)").drop("counts"))
+
+
+def corrected_facts(compensation: DataFrame, restated: DataFrame) -> DataFrame:
+    """All stored facts, with the new amounts of ``restated_facts`` in place of the old ones."""
+    changes = restated.groupBy(F.col("compensation_id").alias("id")).agg(
+        *[F.max(F.when(F.col("column") == n, F.col("new_amount"))).alias(f"new_{n}") for n in FACT_MONEY.values()])
+    amounts = {n: F.coalesce(f"new_{n}", n) for n in FACT_MONEY.values()}
+    return compensation.join(changes, "id", "left").select(
+        *[amounts[c].alias(c) if c in amounts else c for c in compensation.columns])
 
 
 def new_rows(existing: dict[str, DataFrame], ey: DataFrame) -> dict[str, DataFrame]:

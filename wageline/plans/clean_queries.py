@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from wageline.operators import cleaning as C
 from wageline.operators import warehouse as W
 from wageline.operators.audit import WAREHOUSE_AUDIT_SQL, warehouse_audit
-from wageline.schemas import CLEAN_COLUMNS, FACT_MONEY, HEADER_ALIASES, LITERAL_HEADER_ALIASES, MONEY_COLUMNS, TEXT_KEYS
+from wageline.schemas import (
+    CLEAN_COLUMNS, FACT_MONEY, FACT_MONEY_COLUMNS, HEADER_ALIASES, LITERAL_HEADER_ALIASES, MONEY_COLUMNS, TEXT_KEYS,
+)
 from wageline.session import run_dir, shared_dir
 from wageline.sources.csv_files import csv_round_trip
 from wageline.sources.tables import Warehouse, landed_pay
 from wageline.sources.warehouse_store import (
-    publish, published_loads, read_load, read_published, violations, write_audited, write_load,
+    publish, published_loads, read_load, read_published, replaced_amounts, violations, write_audited, write_load,
 )
 
 log = logging.getLogger(__name__)
@@ -177,6 +179,30 @@ def load_batch(spark: SparkSession, clean: DataFrame, root: str, known: dict | N
     return {"load_id": load_id, "rows_read": read, **added}
 
 
+def restate_warehouse(spark: SparkSession, landed: DataFrame, old_root: str, new_root: str) -> DataFrame:
+    """Publish under ``new_root`` the warehouse of ``old_root`` as newly landed rows correct and extend it.
+
+    An amount that a landed row states replaces the stored one if they differ;
+    blanks and junk state nothing. Members and facts that the warehouse lacks
+    are added, and no id changes. Replaced amounts join those of earlier
+    corrections in the table ``replaced_amounts``; the ones of this load are
+    returned. The old warehouse stays as it is, also if this load fails.
+    """
+    at = C.CLEANING_STEPS.index(C.parse_amounts)
+    rows = C.cleaned_rows(C.yearly_files(landed), (*C.CLEANING_STEPS[:at], C.mark_stated, *C.CLEANING_STEPS[at:]))
+    W.employee_years(W.loader_rows(rows, C.STATED), C.STATED).write.parquet(f"{new_root}/batch")
+    ey = spark.read.parquet(f"{new_root}/batch")
+    old = read_published(spark, old_root)
+    W.restated_facts(old.as_dict(), ey, C.STATED).write.parquet(f"{new_root}/restated")
+    restated = spark.read.parquet(f"{new_root}/restated")
+    earlier = replaced_amounts(spark, old_root)
+    (earlier.unionByName(restated) if earlier else restated).write.parquet(f"{new_root}/replaced_amounts")
+    kept = old.as_dict() | {"compensation": W.corrected_facts(old.compensation, restated)}
+    added = W.new_rows(old.as_dict(), ey)
+    write_audited(spark, {name: table.unionByName(added[name]) for name, table in kept.items()}, new_root, violations(old))
+    return restated
+
+
 def load_warehouse_from_clean(spark: SparkSession, clean: DataFrame, root: str) -> Warehouse:
     """Build, audit and publish the warehouse of one clean table under ``root``."""
     load_batch(spark, clean, root)
@@ -239,6 +265,16 @@ def restated_facts_query(spark, folder):
                             W.employee_years(W.loader_rows(_clean(spark, folder))))
 
 
+def restate_warehouse_query(spark, folder):
+    """Stored facts that the landed rows correct, as they stand in the corrected warehouse."""
+    out = run_dir(spark, "restate_warehouse")
+    publish(spark, f"{out}/stored", write_load(Warehouse.read(spark, folder).as_dict(), f"{out}/stored"))
+    restated = restate_warehouse(spark, landed_pay(spark, folder), f"{out}/stored", f"{out}/corrected")
+    facts = read_published(spark, f"{out}/corrected").compensation.withColumnRenamed("id", "compensation_id")
+    return facts.join(restated, "compensation_id", "left_semi").select(
+        "compensation_id", "fiscal_year", *FACT_MONEY_COLUMNS)
+
+
 def warehouse_audit_query(spark, folder):
     wh = Warehouse.read(spark, folder)
     return warehouse_audit(wh.departments, wh.job_titles, wh.fiscal_years, wh.employees, wh.compensation)
@@ -439,3 +475,24 @@ CLEAN_WITH_ADDED_STEP_SQL = TRANSFORM_CLEAN_SQL.replace("FROM landed_pay", """FR
   FROM (SELECT *, bool_or(sick_vacation_payouts IS NOT NULL) OVER (PARTITION BY source_file)
                   AND NOT bool_or(sick_and_vacation_payouts IS NOT NULL) OVER (PARTITION BY source_file) AS new_name
         FROM landed_pay))""")
+
+_STATED = {FACT_MONEY[clean]: f"CAST({_money(_st(_tok(f'p.{raw}')))} AS DECIMAL(12,2))" for clean, raw in _MONEY_SOURCES}
+RESTATE_WAREHOUSE_SQL = f"""
+WITH batch AS (
+  SELECT {_st("COALESCE(c.name, '')")} AS name, COALESCE(c.department, '') AS department,
+         COALESCE(c.job_title, '') AS job_title, c.fiscal_year, c.row_seq,
+         {", ".join(f"{amount} AS new_{fact}" for fact, amount in _STATED.items())}
+  FROM ({CLEANED_ROWS_SQL}) c JOIN landed_pay p ON c.row_seq = p.row_seq),
+first_stated AS (
+  SELECT * FROM batch
+  QUALIFY row_number() OVER (PARTITION BY name, department, job_title, fiscal_year ORDER BY row_seq) = 1),
+stored AS (
+  SELECT f.*, e.name, d.name AS department, t.title AS job_title
+  FROM compensation f JOIN employees e ON f.employee_id = e.id
+  JOIN departments d ON e.department_id = d.id JOIN job_titles t ON e.job_title_id = t.id
+  QUALIFY row_number() OVER (PARTITION BY e.name, d.name, t.title, f.fiscal_year ORDER BY f.id) = 1)
+SELECT id AS compensation_id, fiscal_year,
+       {", ".join(f"CASE WHEN new_{f} <> COALESCE({f}, 0) THEN new_{f} ELSE {f} END AS {f}" for f in FACT_MONEY_COLUMNS)}
+FROM stored JOIN first_stated USING (name, department, job_title, fiscal_year)
+WHERE {" OR ".join(f"COALESCE(new_{f} <> COALESCE({f}, 0), FALSE)" for f in FACT_MONEY_COLUMNS)}
+"""

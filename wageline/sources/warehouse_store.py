@@ -55,8 +55,17 @@ def read_load(spark: SparkSession, root: str, load_id: str) -> Warehouse:
 
 def published_loads(spark: SparkSession, root: str) -> DataFrame | None:
     """The ids of all published loads, or None before the first."""
+    return _read_if_written(spark, f"{root.rstrip('/')}/loads")
+
+
+def replaced_amounts(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every amount that a correcting load replaced, with the new one; None if there was no such load."""
+    return _read_if_written(spark, f"{root.rstrip('/')}/replaced_amounts")
+
+
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{root.rstrip('/')}/loads")
+        return spark.read.parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
