@@ -166,6 +166,18 @@ def test_toxicity_of_texts_not_learned_from(spark):
     assert found[902].predicted == found[903].predicted == 1 and found[900].predicted == 0
 
 
+def test_insults_of_other_alphabets_short_and_split():
+    rnd = random.Random(14)  # invented insults among invented words
+    invented = lambda letters: "".join(rnd.choice(letters) for _ in range(rnd.randint(3, 9)))
+    plain = [invented("aeioustrnlm") for _ in range(300)] + [invented("аеиоустрнлм") for _ in range(300)]
+    insults = ["грубвиц", "gwk", "grubwit"]
+    model = toxicity.fit([(w, 60, 0) for w in insults] + [(w, 20, 400) for w in set(plain)])
+    toxic = ["грубвиц", "груxбвиц", "gwk", "g w k", "grubwit", "gru bwit!", "гру бвиц", "g r u b w i t"]
+    assert {text for text in toxic if model.values([f"{plain[0]} {text} {plain[1]}"])[0] <= 0} == set()
+    clean = [*plain, "gru", "bwit", "bwit gru", "gwok", "gw k", "гру", "you gru some"]
+    assert {text for text in clean if model.values([text])[0] > 0} == set()
+
+
 def test_copies_of_a_toxic_text_hide_no_insult(spark):
     rnd = random.Random(12)  # invented insults among invented words
     invented = lambda letters, n: "".join(rnd.choice(letters) for _ in range(n))

@@ -50,8 +50,12 @@ ROUNDS = 4
 #: Words whose values a task keeps, beyond which it starts anew, and bytes of the texts that it scores at once.
 KNOWN_WORDS, SCORED_BYTES = 100_000, 1 << 20
 
-_SPACED = re.compile(r"(?<!\S)\S(?:\s+\S){3,}(?!\S)")
-_NUMBER = {c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyzßäöüàâçéèêñóí", 1)}
+#: Stands before words one letter too short for a subsequence, so that they have one.
+SHORT = "^"
+
+_SPACED = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßäöüàâçéèêñóí"
+_NUMBER = {c: i for i, c in enumerate(_LETTERS + SHORT, 1)}
 
 
 def tokens(text: str) -> set[str]:
@@ -65,21 +69,27 @@ def tokens(text: str) -> set[str]:
 def windows(token: str) -> list[str]:
     """The token's letters, cut into overlapping windows if they are many."""
     letters = "".join(filter(str.isalpha, token))
+    if len(letters) == ORDER - 1:
+        return [SHORT + letters]
     last = max(0, len(letters) - WINDOW)
     return [letters[at:at + WINDOW] for at in (*range(0, last, STEP), last)]
 
 
 def _codes(strings: list[str]) -> np.ndarray:
-    """Letters as numbers from 1 on, 0 behind the end; rare letters share the last number."""
+    """Letters as numbers from 1 on, 0 behind the end.
+
+    Letters not listed share those numbers by code point, which keeps the letters of
+    one alphabet apart: they follow each other.
+    """
     codes = np.zeros((len(strings), WINDOW + SPAN - 1), dtype=np.int32)
     for row, string in enumerate(strings):
-        codes[row, :len(string)] = [_NUMBER.get(c, len(_NUMBER) + 1) for c in string]
+        codes[row, :len(string)] = [_NUMBER.get(c) or 1 + ord(c) % len(_LETTERS) for c in string]
     return codes
 
 
 def _subsequences(codes: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
     """The number of each four-letter subsequence, by how its letters are spread, with its factor."""
-    base = len(_NUMBER) + 2
+    base = len(_NUMBER) + 1
     for a, b, c in combinations(range(1, SPAN), 3):
         n = codes.shape[1] - SPAN + 1
         first, rest = codes[:, :n], (codes[:, a:a + n], codes[:, b:b + n], codes[:, c:c + n])
@@ -91,7 +101,7 @@ def _subsequences(codes: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
 
 def features(strings: list[str], weights: np.ndarray) -> np.ndarray:
     """The weighted sum of the strings' features: a number for every possible subsequence."""
-    table = np.zeros((len(_NUMBER) + 2) ** 4, dtype=np.float32)
+    table = np.zeros((len(_NUMBER) + 1) ** 4, dtype=np.float32)
     for factor, number in _subsequences(_codes(strings)):
         np.add.at(table, number, factor * weights[:, None].astype(np.float32))
     table[0] = 0
@@ -144,13 +154,19 @@ def separate(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, ridge: float =
 
 @dataclass
 class ToxicityModel:
-    """Landmarks with their weights, and the curve from a text's worst word to a probability."""
+    """Landmarks with their weights, and the curve from a text's worst word to a probability.
+
+    ``heads`` and ``tails`` are the pieces of toxic words cut in two. Neighbours in
+    a text that are such pieces are scored as one word too.
+    """
 
     landmarks: list[str] = field(default_factory=list)
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
     bias: float = -1.0
     slope: float = 1.0
     offset: float = 0.0
+    heads: frozenset[str] = frozenset()
+    tails: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
         self._known: dict[str, float] = {}
@@ -170,9 +186,18 @@ class ToxicityModel:
         np.maximum.at(worst, owner, values)
         return worst
 
+    def tokens(self, text: str) -> set[str]:
+        """The text's tokens, and neighbouring words that may be one toxic word with a space put in."""
+        found = tokens(text)
+        if not self.heads.isdisjoint(found):
+            words = text.lower().split()
+            found.update(a + b for a, b in zip(words, words[1:])
+                         if a in self.heads and "".join(filter(str.isalpha, b)) in self.tails)
+        return found
+
     def values(self, batch: list[str]) -> np.ndarray:
         """The value of each text's worst word; a text without words has the bias alone."""
-        held = [tokens(text) for text in batch]
+        held = [self.tokens(text) for text in batch]
         if len(self._known) > KNOWN_WORDS:
             self._known.clear()
         new = list(set().union(*held).difference(self._known))
@@ -185,7 +210,12 @@ class ToxicityModel:
 
 
 def disguised(word: str) -> list[str]:
-    """The word with a letter put in, at each inner place; the letter changes from place to place."""
+    """The word with a letter put in, at each inner place; the letter changes from place to place.
+
+    Very short words stay as they are: with another letter they would be too many other words.
+    """
+    if word.startswith(SHORT):
+        return [word]
     letters = "abcdefghijklmnopqrstuvwxyz"
     return [(word[:at] + letters[(7 * at + len(word)) % 26] + word[at:])[:WINDOW] for at in range(1, len(word))]
 
@@ -244,6 +274,8 @@ def fit(words: list[tuple[str, int, int]]) -> ToxicityModel:
         if set(wrong) <= set(close):
             break
         close += sorted(set(wrong) - set(close))
+    cuts = [(word[:at], word[at:]) for word in leading for at in range(2, len(word) - 1) if word[0] != SHORT]
+    model.heads, model.tails = frozenset(a for a, _ in cuts), frozenset(b for _, b in cuts)
     return model
 
 
