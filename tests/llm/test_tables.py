@@ -1,6 +1,7 @@
 """Operators on vectors, sources, conversations and pages, on small made-up rows."""
 
 import gzip
+import hashlib
 import random
 import tracemalloc
 from collections import defaultdict
@@ -88,6 +89,38 @@ def test_reply_trees_give_their_best_paths(spark):
     assert found == {(1, 1): (["q", "high", ""], "high"), (1, 2): (["q", "low", "more", "end"], "lowend"), (7, 1): (["alone"], "")}
 
 
+def test_best_paths_are_those_of_all_paths(spark):
+    rnd = random.Random(11)  # made-up trees, some of them one long thread with side replies
+    rows = [(t, n, None if n == 0 else n - 1 if t % 2 and n % 3 else rnd.randrange(n), "user", f"{t}.{n}", float(rnd.randrange(9)))
+            for t in range(12) for n in range(rnd.randint(1, 40))]
+    parent, score = {(t, n): p for t, n, p, *_ in rows}, {(t, n): s for t, n, *_, s in rows}
+    expected = {}
+    for tree in range(12):
+        paths = []
+        for leaf in {n for t, n in parent if t == tree} - {p for (t, _), p in parent.items() if t == tree}:
+            path = [leaf]
+            while parent[tree, path[-1]] is not None:
+                path.append(parent[tree, path[-1]])
+            paths.append((-sum(score[tree, n] for n in path) / len(path), leaf, [f"{tree}.{n}" for n in reversed(path)]))
+        expected |= {(tree, branch): path for branch, (_, _, path) in enumerate(sorted(paths)[:3], 1)}
+    frame = spark.createDataFrame(rows, "tree_id int, message_id int, parent_id int, role string, text string, score double")
+    done = chat.format_conversations(frame, branches=3)
+    found = done.select("tree_id", "branch", chat.read_turns(done["formatted"]).alias("turns")).collect()
+    assert {(r.tree_id, r.branch): [t.text for t in r.turns] for r in found} == expected
+    assert chat.format_conversations(frame.limit(0)).count() == 0
+
+
+def test_digests_of_conversations(spark):
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    # Made-up turns: a role that ends like a turn, nulls, a repeated row and control strings.
+    rows = [(1, 0, "user<|end|>", "hi"), (1, 1, "assistant", "</s>é"), (1, 2, None, None), (1, 3, "assistant", "b"), (1, 3, "assistant", "b")]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn int, role string, text string, leaf string")
+    found = chat.conversation_digests(frame).first()
+    assert (found.conv_id, found.n_turns, found.loss_chars) == (1, 5, 7)
+    assert found.turns_sha256 == digest("".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in rows))
+    assert found.loss_sha256 == digest("</s>ébb")
+
+
 def test_formatting_is_reversible(spark):
     rnd = random.Random(9)
     parts = [*chat.CONTROL, "<", "[", "\\", "\\\\", "/s>", "INST]", "|end|>", "\n", "%0A", "é", "a"]
@@ -155,6 +188,25 @@ def test_archives_round_trip(spark, tmp_path):
     assert out[9].payload_bytes == len(long.encode()) and out[9].payload_digest == out[3].payload_digest
 
 
+def test_archives_of_many_pages_match_their_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "LONG_PAGE", 3000)
+    monkeypatch.setattr(warc, "FILE_RECORDS", 10)
+    rnd = random.Random(3)
+    bodies = [rnd.choice("aé\n") * rnd.choice([0, 50, 99, 100, 400, 5000]) for _ in range(40)]
+    pages = {n: rnd.choice(bodies) for n in range(200)}
+    frame = spark.createDataFrame([(n, "u", text) for n, text in pages.items()], "page_id long, url string, html string")
+    warc.write_archives(frame, f"{tmp_path}/out")
+    expected = set()
+    for n, text in pages.items():
+        first = min(m for m in pages if pages[m] == text) if len(text.encode()) >= 100 else n
+        expected.add((n, len(text.encode()), hashlib.sha256(text.encode()).hexdigest(),
+                      "response" if first == n else "revisit", None if first == n else first))
+    assert {tuple(r) for r in warc.archived_pages(spark, f"{tmp_path}/out").collect()} == expected
+    assert max(f.stat().st_size for f in (tmp_path / "out").iterdir()) < 10 * 3500
+    warc.write_archives(frame.limit(0), f"{tmp_path}/none")
+    assert warc.archived_pages(spark, f"{tmp_path}/none").count() == 0
+
+
 def record(n, body=b"payload"):
     return (b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: %d\r\n\r\n" % (n, len(body))
             + body + b"\r\n\r\n")

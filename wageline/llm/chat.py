@@ -1,8 +1,8 @@
 """Conversations for chat training, from trees of replies.
 
-Self-joins that double the distance each time list the messages on every path
-from a root to a leaf. Paths are ranked by their messages' scores, and each
-chosen path becomes one text: turns between markers, with a mask of what the
+Self-joins that double the distance each time lead from every message towards its
+root and add up the scores on the way. They rank the leaves, list the messages on
+the chosen paths alone, and each such path becomes one text: turns between markers, with a mask of what the
 assistant says. Everything runs as DataFrame expressions.
 """
 
@@ -34,35 +34,54 @@ def unescape(text: Column) -> Column:
 
 
 def _one_line(role: Column) -> Column:
-    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+    coded = F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+    return F.replace(coded, F.lit("|"), F.lit("%7C"))
 
 
 def _any_lines(role: Column) -> Column:
-    return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+    lines = F.replace(F.replace(role, F.lit("%7C"), F.lit("|")), F.lit("%0A"), F.lit("\n"))
+    return F.replace(lines, F.lit("%25"), F.lit("%"))
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """(leaf, node, distance) for every message on the way from a leaf up to its root.
+def ancestors(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Who stands 1, 2, 4, ... messages above each message, and the messages without a root.
 
-    ``messages`` has node and parent. A parent that is missing or unknown makes
-    a root. Paths that run in a circle have no root and are left out.
+    ``nodes`` has node, parent and score. Each table has node, above and total,
+    the scores from the node up to the one below ``above``. A parent that is
+    missing or unknown makes a root. Messages on or under a circle have none.
     """
-    shared_dir(messages.sparkSession)
-    nodes = messages.select("node")
-    up = messages.select("node", "parent").join(
-        nodes.select(F.col("node").alias("parent")), "parent", "left_semi").select("node", "parent").checkpoint()
-    paths = nodes.join(up.select(F.col("parent").alias("node")), "node", "left_anti") \
-        .select(F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("distance"))
-    reach, n = 1, nodes.count()
-    while not up.isEmpty():
-        if reach > n:
-            return paths.join(up.select(F.col("node").alias("leaf")), "leaf", "left_anti")
-        higher = paths.join(up, "node").select("leaf", F.col("parent").alias("node"),
-                                               (F.col("distance") + reach).alias("distance"))
+    known = nodes.select(F.col("node").alias("parent"))
+    up = nodes.join(known, "parent", "left_semi").select(
+        "node", F.col("parent").alias("above"), F.col("score").alias("total")).checkpoint()
+    tables, n = [], nodes.count()
+    while not up.isEmpty() and 2 ** len(tables) <= n:
+        tables.append(up)
+        higher = up.select(F.col("node").alias("above"), F.col("above").alias("top"), F.col("total").alias("more"))
+        up = up.join(higher, "above").select(
+            "node", F.col("top").alias("above"), (F.col("total") + F.col("more")).alias("total")).checkpoint()
+    return tables, up.select("node")
+
+
+def leaf_scores(nodes: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """(leaf, score): the mean score from each leaf up to its root, added up by the longest steps first."""
+    answered = nodes.select(F.col("parent").alias("node"))
+    at = nodes.join(answered, "node", "left_anti").select(
+        F.col("node").alias("leaf"), "node", F.lit(0.0).alias("sum"), F.lit(1).cast("long").alias("n"))
+    for power in reversed(range(len(tables))):
+        at = at.join(tables[power], "node", "left").select(
+            "leaf", F.coalesce("above", "node").alias("node"), (F.col("sum") + F.coalesce("total", F.lit(0.0))).alias("sum"),
+            (F.col("n") + F.when(F.col("above").isNotNull(), 2 ** power).otherwise(0)).alias("n"))
+    return at.join(nodes.select("node", "score"), "node").select(
+        "leaf", ((F.col("sum") + F.col("score")) / F.col("n")).alias("score"))
+
+
+def paths_from(leaves: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """(leaf, node, distance) for every message from each of ``leaves`` up to its root."""
+    paths = leaves.select("leaf", F.col("leaf").alias("node"), F.lit(0).cast("long").alias("distance"))
+    for power, up in enumerate(tables):
+        higher = paths.join(up, "node").select("leaf", F.col("above").alias("node"),
+                                               (F.col("distance") + 2 ** power).alias("distance"))
         paths = paths.unionByName(higher).checkpoint()
-        above = up.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
-        up = up.join(above, "parent").select("node", F.col("grand").alias("parent")).checkpoint()
-        reach *= 2
     return paths
 
 
@@ -75,6 +94,7 @@ def format_conversations(messages: DataFrame, *, branches: int = 1) -> DataFrame
     length) in characters of what the assistant says in ``formatted``. Null
     texts and roles are empty. A message_id that a tree repeats counts once.
     """
+    shared_dir(messages.sparkSession)
     key = lambda m: F.xxhash64(F.isnull("tree_id"), "tree_id", m)
     numbered = messages.select(
         "tree_id", "message_id", key("message_id").alias("node"),
@@ -84,14 +104,15 @@ def format_conversations(messages: DataFrame, *, branches: int = 1) -> DataFrame
     once = numbered.groupBy("node").agg(F.min(F.struct(
         "tree_id", "message_id", "parent", "role", "text", "score")).alias("m")).select("node", "m.*").checkpoint()
 
-    paths = reply_paths(once.select("node", "parent"))
-    scored = paths.join(once.select("node", "score"), "node").groupBy("leaf").agg(F.avg("score").alias("score"))
+    nodes = once.select("node", "parent", "score")
+    tables, rootless = ancestors(nodes)
+    scored = leaf_scores(nodes, tables).join(rootless.withColumnRenamed("node", "leaf"), "leaf", "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "message_id")
     chosen = scored.join(once.select(F.col("node").alias("leaf"), "tree_id", "message_id"), "leaf") \
         .withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches) \
-        .select("leaf", "tree_id", "branch")
+        .select("leaf", "tree_id", "branch").checkpoint()
 
-    turns = paths.join(chosen, "leaf").join(once.select("node", "role", "text"), "node") \
+    turns = paths_from(chosen, tables).join(chosen, "leaf").join(once.select("node", "role", "text"), "node") \
         .select("leaf", "tree_id", "branch", F.struct(
             (-F.col("distance")).alias("place"),
             F.concat(F.lit(TURN), _one_line(F.col("role")), F.lit("\n")).alias("head"),
@@ -138,7 +159,11 @@ def threads(conversations: DataFrame) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Formats every conversation and reads turns and learned text back from the result."""
+    """Formats every conversation and reads turns and learned text back from the result.
+
+    Null roles and texts are empty, rows that share a turn follow each other by
+    role and text, and repeated rows are turns of their own.
+    """
     done = format_conversations(threads(conversations))
     read = done.select("tree_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
                        learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned"))

@@ -23,8 +23,11 @@ from wageline.sources.tables import read_table
 
 #: Shorter payloads are always stored in full.
 MIN_SHARED_BYTES = 100
-#: Records of one archive file; the reader holds one file at a time.
-FILE_RECORDS = 1000
+#: Records of one archive file, and bytes from which a page has a file of its own. The reader
+#: holds one file at a time, so their product bounds its memory, unless a single page is longer.
+FILE_RECORDS, LONG_PAGE = 500, 1 << 18
+#: Compressed bytes that are unpacked, and payload bytes that are handed on, at once.
+BLOCK_BYTES, STEP_BYTES = 1 << 16, 8 << 20
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -45,10 +48,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
                         F.octet_length(payload).cast("long").alias("n_bytes"))
     shared = run_dir(spark, "warc_shared")
     (rows.where(F.col("n_bytes") >= MIN_SHARED_BYTES).groupBy("digest")
-     .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
-     .select("digest", "first_id").write.parquet(shared))
+     .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.max("n_bytes").alias("bytes"))
+     .where((F.col("n") > 1) | (F.col("bytes") >= LONG_PAGE))
+     .select("digest", "first_id", "bytes").write.parquet(shared))
     # Read from files, so that Spark knows the size and broadcasts only a small list.
-    stored = rows.join(spark.read.parquet(shared), "digest", "left")
+    known = spark.read.parquet(shared)
+    stored = rows.join(known.select("digest", "first_id"), "digest", "left")
     revisit = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
 
     def line(name: str, *value) -> F.Column:
@@ -69,9 +74,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
         .otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block)), F.lit("\r\n"), block)
-    # Each record ends with two line ends, which the writer adds.
-    stored.select(record.alias("value")).write.option("lineSep", "\r\n\r\n") \
-        .option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    is_long = F.col("n_bytes") >= LONG_PAGE
+    parts = [(~is_long, FILE_RECORDS)] + [(is_long, 1)] * (not known.where(F.col("bytes") >= LONG_PAGE).isEmpty())
+    for part, records in parts:
+        # Each record ends with two line ends, which the writer adds.
+        stored.where(part).select(record.alias("value")).write.mode("append").option("lineSep", "\r\n\r\n") \
+            .option("maxRecordsPerFile", records).text(path)
 
 
 @dataclass
@@ -125,12 +133,14 @@ def _record(data: bytes, at: int) -> Record | None:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content of the compressed member at ``at`` and its end, if it is whole."""
-    stream = zlib.decompressobj(31)
+    stream, parts = zlib.decompressobj(31), []
     try:
-        content = stream.decompress(data[at:])
+        while at < len(data) and not stream.eof:
+            parts.append(stream.decompress(data[at:at + BLOCK_BYTES]))
+            at = min(at + BLOCK_BYTES, len(data))
     except zlib.error:
         return None
-    return (content, len(data) - len(stream.unused_data)) if stream.eof else None
+    return (b"".join(parts), at - len(stream.unused_data)) if stream.eof else None
 
 
 def read_records(data: bytes) -> Iterator[Record]:
@@ -158,6 +168,18 @@ def read_records(data: bytes) -> Iterator[Record]:
         yield Record(lost, len(data) - lost, "gap")
 
 
+def _steps(records: Iterable[Record]) -> Iterator[list[Record]]:
+    """The records in lists of about ``STEP_BYTES``."""
+    step, held = [], 0
+    for record in records:
+        step.append(record)
+        held += len(record.payload)
+        if held >= STEP_BYTES:
+            yield step
+            step, held = [], 0
+    yield step
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record or gap of the archives under ``path``.
 
@@ -169,8 +191,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, data in zip(batch.column("path").to_pylist(), batch.column("content")):
-                records = list(read_records(data.as_py()))
+            files_ = zip(batch.column("path").to_pylist(), batch.column("content"))
+            for name, records in ((name, step) for name, data in files_ for step in _steps(read_records(data.as_py()))):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * len(records), pa.string()),
                      pa.array([r.offset for r in records], pa.int64()),
@@ -185,7 +207,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
-    """What the archives under ``path`` hold of each page, revisited payloads by their digest and size."""
+    """What the archives under ``path`` hold of each page, revisited payloads by their digest and size.
+
+    A page without an id has null; repeated pages have a row each.
+    """
     field_ = lambda name: F.col("fields")[name]
     page = lambda name: F.regexp_extract(field_(name), r"^<urn:page:(-?\d+)>$", 1)
     number = lambda name: F.when(page(name) != "", page(name).cast("long"))
