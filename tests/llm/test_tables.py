@@ -175,6 +175,17 @@ def test_articles_named_like_other_parts_stay(spark):
     assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_template_lines_are_told_apart_by_their_slot(spark):
+    # Made-up reports with the same headings: "No change." is said under one or another, "Read more" always at the end.
+    def report(n):
+        said = ["<p>No change.</p>" if part == n % 3 else f"<p>Report {n} tells of event {part} at length</p>" for part in range(3)]
+        return page("".join(f"<h2>Part {part}</h2>{text}" for part, text in enumerate(said)) + "<p>Read more</p>" * (1 + n % 2))
+    rows = [(n, f"https://r.example/{n}", report(n)) for n in range(9)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: "\n\n".join("No change." if part == n % 3 else f"Report {n} tells of event {part} at length" for part in range(3))
+                     for n in range(9)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "ü" * 60 + "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     rows = [(5, "http://a.example/", long), (3, "http://b.example/\nx", long), (9, None, long), (1, "u", "short"), (2, "u", "short"),
