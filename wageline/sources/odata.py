@@ -21,11 +21,11 @@ from __future__ import annotations
 import json
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from wageline.session import run_dir
@@ -71,10 +71,21 @@ def parse_body(body):
             for rec in records]
 
 
-@pandas_udf(RECORDS_TYPE)
-def body_records(bodies: pd.Series) -> pd.Series:
-    """Vectorised over a batch of bodies: the records of each (see ``parse_body``)."""
-    return bodies.map(parse_body)
+def records_array(bodies: pa.Array) -> pa.Array:
+    """The records of each body (see ``parse_body``).
+
+    Records take far more room as Python objects than as text, so only those of one body are held at a time.
+    """
+    kind = pa.list_(pa.map_(pa.string(), pa.string()))
+    found = [pa.array([None if records is None else [list(r.items()) for r in records]], kind)
+             for records in (parse_body(body.as_py()) for body in bodies)]
+    return pa.concat_arrays(found) if found else pa.array([], kind)
+
+
+@arrow_udf(RECORDS_TYPE)
+def body_records(bodies: pa.Array) -> pa.Array:
+    """``records_array`` of a column."""
+    return records_array(bodies)
 
 
 def with_page_size(pages: DataFrame, catalog: DataFrame) -> DataFrame:
