@@ -3,6 +3,7 @@
 import json
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,11 @@ def test_body_without_value_or_not_an_object(spark):
     assert p.select(F.size(O.body_records(F.col("body")))).collect()[1][0] in (None, -1)
 
 
+def test_records_of_one_body_are_handed_on_before_the_next_is_parsed():
+    found = O.body_records.func(iter([pa.array([body(0, 2), None, body(2, 1)])]))
+    assert [part.to_pylist() and len(part.to_pylist()[0] or ()) for part in found] == [2, 0, 1]
+
+
 def test_pages_to_fetch_again(spark):
     known = catalog(spark, ["whole", "short", "long", "unknown", "never"])
     fetched = pages(spark, [("whole", 0, 200, 0, body(0, 10)), ("short", 0, 200, 0, body(0, PAGE)), ("short", 1000, 500, 1, "error"),

@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from wageline.session import run_dir
@@ -71,10 +72,17 @@ def parse_body(body):
             for rec in records]
 
 
-@pandas_udf(RECORDS_TYPE)
-def body_records(bodies: pd.Series) -> pd.Series:
-    """Vectorised over a batch of bodies: the records of each (see ``parse_body``)."""
-    return bodies.map(parse_body)
+@arrow_udf(RECORDS_TYPE)
+def body_records(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The records of each body (see ``parse_body``).
+
+    Records take far more room than their text, so those of one body are handed on before the next is parsed.
+    """
+    kind = pa.list_(pa.map_(pa.string(), pa.string()))
+    for bodies in batches:
+        for body in bodies:
+            records = parse_body(body.as_py())
+            yield pa.array([None if records is None else [list(record.items()) for record in records]], kind)
 
 
 def with_page_size(pages: DataFrame, catalog: DataFrame) -> DataFrame:
