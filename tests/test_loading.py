@@ -1,12 +1,15 @@
 """Landing, numbering and publishing on small made-up responses."""
 
 import json
+import re
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 
 import pytest
 
 from wageline.functions.text import title_case
-from wageline.operators.warehouse import employee_years, loader_rows, restated_facts
+from wageline.operators.warehouse import employee_years, loader_rows, new_rows, restated_facts
 from wageline.plans.clean_queries import load_batch, restate_warehouse
 from wageline.plans.pipeline import run_etl
 from wageline.sources import odata
@@ -55,6 +58,23 @@ def test_a_load_counts_once_it_is_published(spark, tmp_path):
     assert {name: table.count() for name, table in read_published(spark, root).as_dict().items()} == dict.fromkeys(before.as_dict(), 1)
 
 
+def test_new_facts_are_shuffled_with_their_amounts_once(spark, tmp_path):
+    load_batch(spark, spark.createDataFrame([(0, 2021, "Ann", "Fire", "Clerk", 10)], CLEAN), f"{tmp_path}/stored")
+    batch = [(1, 2021, "Ann", "Fire", "Clerk", 20), (2, 2022, "Ann", "Fire", "Clerk", 30), (3, 2021, "Bo", "Fire", "Clerk", 40)]
+    employee_years(loader_rows(spark.createDataFrame(batch, CLEAN))).write.parquet(f"{tmp_path}/batch")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = read_published(spark, f"{tmp_path}/stored").as_dict()
+        facts = new_rows(stored, spark.read.parquet(f"{tmp_path}/batch"))["compensation"]
+        with redirect_stdout(StringIO()) as plan:
+            facts.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\bkept#", plan.getvalue())) == 1
+    assert sorted(r["fiscal_year"] for r in facts.collect()) == [2021, 2022]
+
+
 def test_title_case_of_letters_that_grow(spark):
     words = spark.createDataFrame([("ßa",), ("SSa",), ("straße",)], "w string")
     once = words.select(title_case(words["w"]).alias("w"))

@@ -198,12 +198,6 @@ def facts_from_tables(departments: DataFrame, job_titles: DataFrame, employees:
     return named_facts(departments, job_titles, employees, compensation).select(*FACT_OUTPUT_COLUMNS)
 
 
-def existing_fact_keys(departments, job_titles, employees, compensation) -> DataFrame:
-    """(name, department, job_title, fiscal_year) keys that already hold a fact."""
-    return facts_from_tables(departments, job_titles, employees, compensation).select(
-        *EMPLOYEE_KEY, "fiscal_year").distinct()
-
-
 def restated_facts(existing: dict[str, DataFrame], ey: DataFrame, stated: str | None = None) -> DataFrame:
     """Amounts that a new batch states differently from the facts already stored.
 
@@ -278,12 +272,14 @@ def new_rows(existing: dict[str, DataFrame], ey: DataFrame) -> dict[str, DataFra
              .join(all_t.select(F.col("title").alias("job_title"), F.col("id").alias("job_title_id")), "job_title")
              .select("id", "name", "department_id", "job_title_id"))
     # Every batch employee's id: an existing one (the smallest if the stored
-    # natural key repeats) or the new one.
-    ids = (named_old.groupBy(*EMPLOYEE_KEY).agg(F.min("employee_id").alias("employee_id"))
-           .unionByName(add_e_named.select(*EMPLOYEE_KEY, F.col("id").alias("employee_id"))))
-    keys = existing_fact_keys(old_d, old_t, old_e, old_c)
-    add_c = (ey.join(keys, [*EMPLOYEE_KEY, "fiscal_year"], "left_anti")
-             .join(ids, list(EMPLOYEE_KEY))
+    # natural key repeats) or the new one. The years that hold a fact stand
+    # beside it, so that the batch's amounts are shuffled for one join only.
+    years = old_c.groupBy("employee_id").agg(F.collect_set("fiscal_year").alias("years"))
+    ids = (named_old.join(years, "employee_id", "left").groupBy(*EMPLOYEE_KEY)
+           .agg(F.min("employee_id").alias("employee_id"), F.flatten(F.collect_list("years")).alias("years"))
+           .unionByName(add_e_named.select(*EMPLOYEE_KEY, F.col("id").alias("employee_id"),
+                                           F.array().cast("array<int>").alias("years"))))
+    add_c = (ey.join(ids, list(EMPLOYEE_KEY)).where(~F.array_contains("years", F.col("fiscal_year")))
              .crossJoin(shift)
              .select(new_id("kept_row_seq"), "employee_id", "fiscal_year", *fact_money()))
     return {
