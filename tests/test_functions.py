@@ -1,6 +1,7 @@
 """Column expressions checked against Python's own string rules on small built rows."""
 
 import string
+import time
 from decimal import Decimal
 
 import pytest
@@ -71,3 +72,10 @@ def test_header_names():
 def test_colliding_headers_fail():
     with pytest.raises(ValueError):
         map_headers(["Base Pay", "base pay"])
+
+
+def test_strip_takes_time_in_proportion_to_the_text(spark):
+    text = "a" + " " * 400_000 + "b"
+    start = time.monotonic()
+    assert one_col(spark, [text]).select(strip_ws(F.col("s"))).collect()[0][0] == text
+    assert time.monotonic() - start < 20
