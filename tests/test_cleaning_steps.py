@@ -68,3 +68,16 @@ def test_pay_by_stage(files):
     assert found == {(2021, "base_pay"): amounts("27.02", "10.01", "17.01", "7", "10.01"),
                      (2021, "sick_and_vacation_payouts"): amounts("-0.5", "1", "-1.5", "0", "-1.5"),
                      (2023, "base_pay"): amounts("37", "0", "37", "20", "17")}
+
+
+def test_amounts_and_whether_they_are_stated_come_from_one_reading(spark, capsys):
+    # Made-up pay rows: an amount, junk, a blank and nothing.
+    landed = spark.createDataFrame([(n, "f", "2021", pay) for n, pay in enumerate(["$12.50", "TBD", "", None])],
+                                   "row_seq long, source_file string, fiscal_year string, base_pay string")
+    steps = [C.parse_stated_amounts if step is C.parse_amounts else step for step in C.CLEANING_STEPS]
+    rows = C.cleaned_rows(C.yearly_files(landed), steps)
+    assert [(float(r.base_pay), r.stated.base_pay, r.stated.overtime) for r in rows.orderBy("row_seq").collect()] == \
+        [(12.5, True, False), (0, False, False), (0, False, False), (0, False, False)]
+    capsys.readouterr()
+    rows.explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 1
